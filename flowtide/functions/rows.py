@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,3 +14,11 @@ def keep_where(df: DataFrame, cond: Column) -> DataFrame:
     through a zero-or-one element generator keeps the condition above them."""
     row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
     return df.select(F.inline(F.when(cond, F.array(row))))
+
+
+def ranked_top(df: DataFrame, order: list, k: int) -> DataFrame:
+    """The first ``k`` rows by ``order`` with ``rank`` 1..k; a per-partition
+    top-k then one small merge, never a global sort of the input."""
+    top = df.orderBy(*order).limit(k)
+    w = Window.orderBy(*order)
+    return top.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtide.functions.ip import is_private
+from flowtide.functions.rows import ranked_top
 
 BASELINE_END = "2024-04-04 00:00:00"
 
@@ -29,14 +30,6 @@ def bytes_by_dest_asn_app(flows: DataFrame) -> DataFrame:
     ).select("dasn", "applabel", "dasnorg", "flows", "bytes")
 
 
-def ranked_top(df: DataFrame, order: list, k: int) -> DataFrame:
-    """The first ``k`` rows by ``order`` with ``rank`` 1..k; a per-partition
-    top-k then one small merge, never a global sort of the input."""
-    top = df.orderBy(*order).limit(k)
-    w = Window.orderBy(*order)
-    return top.withColumn("rank", F.row_number().over(w).cast("int"))
-
-
 def top_talkers(flows: DataFrame, k: int = 20) -> DataFrame:
     """Source addresses with the most bytes sent and received."""
     per = flows.groupBy("saddr").agg(
