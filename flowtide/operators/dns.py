@@ -132,3 +132,52 @@ def top_dns_names(dns_flows: DataFrame, k: int = 20) -> DataFrame:
     per = names.groupBy("name").agg(F.count_distinct("flow_id").alias("transactions"))
     ranked = ranked_top(per, [F.col("transactions").desc(), F.col("name").asc()], k)
     return ranked.select("rank", "name", "transactions")
+
+
+# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+FLATTEN_DNS_RECORDS_SQL = """
+SELECT flow_id, CAST(idx - 1 AS INTEGER) AS idx, sid, ts, r.name AS name, r.rr_type AS rr_type,
+       CASE r.rr_type WHEN 1 THEN 'A' WHEN 28 THEN 'AAAA' WHEN 5 THEN 'CNAME' WHEN 15 THEN 'MX'
+            WHEN 2 THEN 'NS' WHEN 12 THEN 'PTR' WHEN 16 THEN 'TXT' WHEN 33 THEN 'SRV' WHEN 6 THEN 'SOA' END
+         AS type_name,
+       r.ttl AS ttl, r.section AS section, r.rcode AS rcode, r.authoritative AS authoritative, r.data AS data
+FROM (SELECT flow_id, sid, ts, UNNEST(records) AS r, generate_subscripts(records, 1) AS idx FROM dns_flows)
+WHERE r.is_response AND r.section IN (1, 2, 3) AND r.rr_type IN (1, 28, 5, 15, 2, 12, 16, 33, 6)
+"""
+
+DEDUP_DNS_ANSWERS_SQL = """
+WITH hits AS (
+  SELECT flow_id, idx, ts, name, rr_type, data FROM (""" + FLATTEN_DNS_RECORDS_SQL + """)
+), numbered AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY name, rr_type, data ORDER BY ts, flow_id, idx) - 1 AS h FROM hits
+)
+SELECT name, rr_type, data, CAST(h // 1024 AS INTEGER) AS chunk, MIN(ts) AS first_seen, MAX(ts) AS last_seen,
+       CAST(COUNT(*) AS BIGINT) AS hits
+FROM numbered GROUP BY name, rr_type, data, h // 1024
+"""
+
+DNS_ERRORS_BY_SENSOR_HOUR_SQL = """
+WITH tx AS (
+  SELECT sid, date_trunc('hour', ts) AS hour,
+         list_filter(records, r -> coalesce(r.is_response, false)) AS resp FROM dns_flows
+), t2 AS (
+  SELECT sid, hour, len(resp) > 0 AS answered, CASE WHEN len(resp) > 0 THEN resp[1].rcode END AS rcode FROM tx
+)
+SELECT sid, hour, CAST(COUNT(*) AS BIGINT) AS transactions,
+       CAST(COUNT(*) FILTER (WHERE answered) AS BIGINT) AS answered,
+       CAST(COUNT(*) FILTER (WHERE answered AND rcode = 3) AS BIGINT) AS nxdomain,
+       CAST(COUNT(*) FILTER (WHERE answered AND rcode = 2) AS BIGINT) AS servfail,
+       CASE WHEN COUNT(*) FILTER (WHERE answered) > 0
+            THEN (COUNT(*) FILTER (WHERE answered AND rcode = 3))::DOUBLE / COUNT(*) FILTER (WHERE answered) END
+         AS nx_ratio
+FROM t2 GROUP BY sid, hour
+"""
+
+TOP_DNS_NAMES_SQL = """
+WITH asks AS (
+  SELECT flow_id, regexp_replace(lower(r.name), '\\.$', '') AS name
+  FROM (SELECT flow_id, UNNEST(records) AS r FROM dns_flows) WHERE r.section = 0 AND r.name IS NOT NULL
+), per AS (SELECT name, CAST(COUNT(DISTINCT flow_id) AS BIGINT) AS transactions FROM asks GROUP BY name)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY transactions DESC, name) AS INTEGER) AS rank, name, transactions
+FROM per ORDER BY transactions DESC, name LIMIT 20
+"""

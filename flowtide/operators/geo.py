@@ -119,19 +119,21 @@ def bucket_of(key: Column, family: Column) -> Column:
 
 def build_lookup(ranges: DataFrame) -> DataFrame:
     """Bucketed lookup: one row per bucket with ``asn_ranges`` and
-    ``cc_ranges``, each sorted longest prefix first (ties by network text)."""
+    ``cc_ranges``, each sorted longest prefix first (ties by network text).
+
+    A block at least as long as the bucket width lies in exactly one bucket.
+    The few shorter blocks (a /8 would otherwise fill 2^16 IPv6 buckets) go
+    into one extra row per family, bucket ``<family>:*``, searched only when
+    the address's own bucket has no containing block; any block in a bucket
+    is longer than every short block, so this keeps the longest match."""
     valid = ranges.where(F.col("family").isNotNull())
     digits = _bucket_digits(F.col("family"))
-    lo_b = F.conv(F.substring("first_key", F.lit(1), digits), 16, 10).cast("long")
-    hi_b = F.conv(F.substring("last_key", F.lit(1), digits), 16, 10).cast("long")
-    spread = valid.withColumn("_b", F.explode(F.sequence(lo_b, hi_b))).withColumn(
-        "bucket",
-        F.concat(
-            F.col("family").cast("string"),
-            F.lit(":"),
-            F.lpad(F.lower(F.hex("_b")), digits, "0"),
-        ),
-    )
+    is_long = F.col("prefix_len") >= digits * 4
+    bucket = F.when(
+        is_long,
+        F.concat(F.col("family").cast("string"), F.lit(":"), F.substring("first_key", F.lit(1), digits)),
+    ).otherwise(F.concat(F.col("family").cast("string"), F.lit(":*")))
+    placed = valid.withColumn("bucket", bucket)
     entry = F.struct(
         (-F.col("prefix_len")).alias("neg_len"),
         F.col("network").alias("network"),
@@ -141,12 +143,12 @@ def build_lookup(ranges: DataFrame) -> DataFrame:
         F.col("value").alias("value"),
     )
     asn = (
-        spread.where(F.col("source") == "asn")
+        placed.where(F.col("source") == "asn")
         .groupBy("bucket")
         .agg(F.sort_array(F.collect_list(entry)).alias("asn_ranges"))
     )
     cc = (
-        spread.where(F.col("source") == "country")
+        placed.where(F.col("source") == "country")
         .groupBy("bucket")
         .agg(F.sort_array(F.collect_list(entry)).alias("cc_ranges"))
     )
@@ -191,23 +193,33 @@ def enrich_endpoints(
     out = flows
     for addr_col, p in endpoints:
         out = with_lookup_key(out, addr_col, f"_{p}key", f"_{p}bucket")
-        side = lookup.select(
-            F.col("bucket").alias(f"_{p}bucket"),
-            F.col("asn_ranges").alias(f"_{p}asn_ranges"),
-            F.col("cc_ranges").alias(f"_{p}cc_ranges"),
+        out = out.withColumn(
+            f"_{p}short", F.when(F.col(f"_{p}bucket").isNotNull(), F.concat(F.substring_index(f"_{p}bucket", ":", 1), F.lit(":*")))
         )
-        out = out.join(side, f"_{p}bucket", "left")
+        for kind in ("bucket", "short"):
+            side = lookup.select(
+                F.col("bucket").alias(f"_{p}{kind}"),
+                F.col("asn_ranges").alias(f"_{p}{kind}_asn"),
+                F.col("cc_ranges").alias(f"_{p}{kind}_cc"),
+            )
+            out = out.join(side, f"_{p}{kind}", "left")
         k = F.col(f"_{p}key")
+
+        def hit(kind: str) -> Column:
+            return F.coalesce(
+                _first_containing(F.col(f"_{p}bucket_{kind}"), k),
+                _first_containing(F.col(f"_{p}short_{kind}"), k),
+            )
+
         if with_asn:
-            hit = _first_containing(F.col(f"_{p}asn_ranges"), k)
-            out = out.withColumn(f"_{p}asn_hit", hit)
+            out = out.withColumn(f"_{p}asn_hit", hit("asn"))
             out = out.withColumn(f"{p}asn", F.coalesce(F.col(f"_{p}asn_hit.asn"), F.lit(0)).cast("long"))
             out = out.withColumn(f"{p}asnorg", F.coalesce(F.col(f"_{p}asn_hit.value"), F.lit("")))
         if with_country:
-            hit = _first_containing(F.col(f"_{p}cc_ranges"), k)
-            out = out.withColumn(f"{p}country", F.coalesce(hit["value"], F.lit("")))
+            out = out.withColumn(f"{p}country", F.coalesce(hit("cc")["value"], F.lit("")))
         out = out.drop(
-            f"_{p}bucket", f"_{p}key", f"_{p}asn_ranges", f"_{p}cc_ranges", f"_{p}asn_hit"
+            f"_{p}bucket", f"_{p}short", f"_{p}key", f"_{p}asn_hit",
+            f"_{p}bucket_asn", f"_{p}bucket_cc", f"_{p}short_asn", f"_{p}short_cc",
         )
     return out
 

@@ -134,3 +134,20 @@ def ja3_server_names(tls_flows: DataFrame) -> DataFrame:
             F.max("ts").alias("last_seen"),
         )
     )
+
+
+# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+DEDUP_TLS_CERTS_SQL = """
+WITH obs AS (SELECT flow_id, ts, UNNEST(certs) AS c FROM tls_flows)
+SELECT c.issuer AS issuer, c.serial AS serial,
+       list_filter(c.issuer, e -> e.type = 3)[1].value AS issuer_cn,
+       MIN(ts) AS first_seen, MAX(ts) AS last_seen, CAST(COUNT(*) AS BIGINT) AS observations,
+       CAST(COUNT(DISTINCT flow_id) AS BIGINT) AS flows
+FROM obs GROUP BY c.issuer, c.serial
+"""
+
+JA3_SERVER_NAMES_SQL = """
+SELECT ja3, CAST(COUNT(*) AS BIGINT) AS handshakes, CAST(COUNT(DISTINCT lower(server_name)) AS BIGINT) AS server_names,
+       CAST(COUNT(DISTINCT sid) AS BIGINT) AS sensors, MIN(ts) AS first_seen, MAX(ts) AS last_seen
+FROM tls_flows WHERE ja3 IS NOT NULL GROUP BY ja3
+"""

@@ -72,3 +72,24 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Zips the package once per SparkContext on the driver and registers it with
+    ``addPyFile`` (what ``--py-files`` does at submit time). Operators that run
+    Python on executors call this before building their UDFs."""
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_flowtide_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="flowtide-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "flowtide"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="flowtide"
+    )
+    sc.addPyFile(archive)
+    sc._flowtide_shipped = True
