@@ -40,11 +40,14 @@ def flatten_dns_records(dns_flows: DataFrame, dnssec: bool = False) -> DataFrame
     types = dict(BASE_TYPES)
     if dnssec:
         types.update(DNSSEC_TYPES)
+    # posexplode_outer: an empty list still passes through (and can move a
+    # stream's watermark); the filter below drops it.
     recs = dns_flows.select(
-        "flow_id", "sid", "ts", F.posexplode("records").alias("idx", "r")
+        "flow_id", "sid", "ts", F.posexplode_outer("records").alias("idx", "r")
     )
     recs = recs.where(
-        F.col("r.is_response")
+        F.col("r").isNotNull()
+        & F.col("r.is_response")
         & F.col("r.section").isin(1, 2, 3)
         & F.col("r.rr_type").isin(list(types))
     )

@@ -28,11 +28,14 @@ def first_attr(names: Column, code: int) -> Column:
 
 
 def cert_observations(tls_flows: DataFrame) -> DataFrame:
-    """One row per certificate in each handshake's chain, with ``position``."""
+    """One row per certificate in each handshake's chain, with ``position``.
+
+    posexplode_outer keeps empty chains up to the filter, so on a stream they
+    still move the watermark."""
     return tls_flows.select(
         "flow_id", "sid", "ts", "server_name", "ja3", "ja3s",
-        F.posexplode("certs").alias("position", "c"),
-    ).withColumn("position", F.col("position").cast("int"))
+        F.posexplode_outer("certs").alias("position", "c"),
+    ).where(F.col("c").isNotNull()).withColumn("position", F.col("position").cast("int"))
 
 
 def flatten_tls_certs(tls_flows: DataFrame, cert_hash: bool = False) -> DataFrame:
