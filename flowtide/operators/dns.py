@@ -162,7 +162,7 @@ FROM numbered GROUP BY name, rr_type, data, h // 1024
 DNS_ERRORS_BY_SENSOR_HOUR_SQL = """
 WITH tx AS (
   SELECT sid, date_trunc('hour', ts) AS hour,
-         list_filter(records, r -> coalesce(r.is_response, false)) AS resp FROM dns_flows
+         list_filter(records, lambda r: coalesce(r.is_response, false)) AS resp FROM dns_flows
 ), t2 AS (
   SELECT sid, hour, len(resp) > 0 AS answered, CASE WHEN len(resp) > 0 THEN resp[1].rcode END AS rcode FROM tx
 )

@@ -143,7 +143,7 @@ def ja3_server_names(tls_flows: DataFrame) -> DataFrame:
 DEDUP_TLS_CERTS_SQL = """
 WITH obs AS (SELECT flow_id, ts, UNNEST(certs) AS c FROM tls_flows)
 SELECT c.issuer AS issuer, c.serial AS serial,
-       list_filter(c.issuer, e -> e.type = 3)[1].value AS issuer_cn,
+       list_filter(c.issuer, lambda e: e.type = 3)[1].value AS issuer_cn,
        MIN(ts) AS first_seen, MAX(ts) AS last_seen, CAST(COUNT(*) AS BIGINT) AS observations,
        CAST(COUNT(DISTINCT flow_id) AS BIGINT) AS flows
 FROM obs GROUP BY c.issuer, c.serial
