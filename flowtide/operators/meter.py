@@ -8,7 +8,8 @@ after the current flow's first packet.
 
 The active cut depends on each flow's own start, a sequential chain that
 window functions cannot express, so flow assignment runs per conversation in
-``applyInPandas`` on five narrow columns (packet id, time, RST bit, sender).
+``mapInPandas`` over partitions sorted by conversation, on narrow columns
+(conversation, packet id, time, RST bit, sender, payload length).
 Everything else - counters, flags, inter-arrival times, packet directions and
 entropy inputs - is Spark aggregation keyed by the flow's first packet id.
 """
@@ -31,7 +32,6 @@ FIN, SYN, RST = 1, 2, 4
 # TCP flag letters, most significant bit first, as flow records write them.
 FLAG_LETTERS = [("C", 128), ("E", 64), ("U", 32), ("A", 16), ("P", 8), ("R", 4), ("S", 2), ("F", 1)]
 
-CONVERSATION = ["sid", "vlan", "proto", "_lo", "_hi"]
 
 ASSIGN_SCHEMA = T.StructType(
     [
@@ -57,44 +57,94 @@ def with_conversation(packets: DataFrame) -> DataFrame:
     return packets.withColumn("_lo", F.least(a, b)).withColumn("_hi", F.greatest(a, b))
 
 
-def _assign(idle_us: int, active_us: int):
-    def assign(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts_us", "packet_id"], kind="mergesort").reset_index(drop=True)
-        ts = pdf["ts_us"].to_numpy(np.int64)
-        rst = pdf["rst"].to_numpy(bool)
-        pid = pdf["packet_id"].to_numpy(np.int64)
-        n = len(ts)
-        flow_start = np.zeros(n, dtype=np.int64)
-        cut = np.empty(n, dtype=object)
-        start_i = 0
-        for i in range(1, n):
-            active = ts[i] - ts[start_i] >= active_us
-            if ts[i] - ts[i - 1] > idle_us or rst[i - 1] or active:
-                cut[start_i:i] = "rst" if rst[i - 1] else ("active" if active else "idle")
-                start_i = i
-            flow_start[i] = start_i
-        cut[start_i:n] = "idle"
-        src = pdf["src"].to_numpy(object)
-        sport = pdf["sport"].fillna(-1).to_numpy(np.int64)
-        forward = (src == src[flow_start]) & (sport == sport[flow_start])
-        plen = pdf["plen"].to_numpy(np.int64)
-        seq = pd.DataFrame({"f": flow_start, "d": forward, "has": plen > 0, "len": plen})
-        dir_first = seq.groupby(["f", "d"], sort=False).cumcount().to_numpy() == 0
-        data_ord = np.where(seq["has"], seq.groupby(["f", "has"], sort=False).cumcount(), -1)
-        data_before = (seq.groupby(["f", "d"], sort=False)["len"].cumsum() - plen).to_numpy()
-        return pd.DataFrame(
-            {
-                "packet_id": pid,
-                "flow_pid": pid[flow_start],
-                "forward": forward,
-                "cut": cut,
-                "dir_first": dir_first,
-                "data_ord": data_ord.astype(np.int64),
-                "data_before": data_before.astype(np.int64),
-            }
-        )
-
-    return assign
+CONV_COLUMNS = ["sid", "vlan", "proto", "lo_a", "lo_p", "hi_a", "hi_p"]
+
+
+def _assign_sorted(pdf: pd.DataFrame, idle_us: int, active_us: int) -> pd.DataFrame:
+    """Flow assignment for rows sorted by (conversation, ts, packet_id), with
+    any number of whole conversations. Vectorised across conversations; the
+    active-timeout chain jumps with ``searchsorted`` inside long segments."""
+    n = len(pdf)
+    idx = np.arange(n)
+    ts = pdf["ts_us"].to_numpy(np.int64)
+    rst = pdf["rst"].to_numpy(bool)
+    pid = pdf["packet_id"].to_numpy(np.int64)
+    conv_start = np.zeros(n, dtype=bool)
+    if n:
+        conv_start[0] = True
+    for c in CONV_COLUMNS:
+        v = pdf[c].fillna(-1) if pdf[c].dtype != object else pdf[c].fillna("\0")
+        v = v.to_numpy()
+        conv_start[1:] |= v[1:] != v[:-1]
+    gap = np.zeros(n, dtype=bool)
+    gap[1:] = (ts[1:] - ts[:-1] > idle_us) | rst[:-1]
+    seg_start = conv_start | gap
+    flow_start = seg_start.copy()
+    seg_idx = np.flatnonzero(seg_start)
+    seg_end = np.append(seg_idx[1:], n)
+    long_segments = np.flatnonzero(ts[seg_end - 1] - ts[seg_idx] >= active_us) if n else []
+    for j in long_segments:
+        lo, hi = seg_idx[j], seg_end[j]
+        t = ts[lo:hi]
+        cur = 0
+        while True:
+            nxt = int(np.searchsorted(t, t[cur] + active_us, side="left"))
+            if nxt >= len(t):
+                break
+            flow_start[lo + nxt] = True
+            cur = nxt
+    first = np.maximum.accumulate(np.where(flow_start, idx, 0))
+    starts = np.flatnonzero(flow_start)
+    cut_of_flow = np.full(len(starts), "idle", dtype=object)
+    if len(starts) > 1:
+        nxt = starts[1:]
+        cont = ~conv_start[nxt]
+        by_rst = cont & rst[nxt - 1]
+        by_active = cont & ~by_rst & (ts[nxt] - ts[starts[:-1]] >= active_us)
+        cut_of_flow[:-1][by_rst] = "rst"
+        cut_of_flow[:-1][by_active] = "active"
+    flow_no = np.cumsum(flow_start) - 1
+    src = pdf["src"].to_numpy(object)
+    sport = pdf["sport"].fillna(-1).to_numpy(np.int64)
+    forward = (src == src[first]) & (sport == sport[first])
+    plen = pdf["plen"].to_numpy(np.int64)
+    seq = pd.DataFrame({"f": first, "d": forward, "has": plen > 0, "len": plen})
+    dir_first = seq.groupby(["f", "d"], sort=False).cumcount().to_numpy() == 0
+    data_ord = np.where(seq["has"], seq.groupby(["f", "has"], sort=False).cumcount(), -1)
+    data_before = (seq.groupby(["f", "d"], sort=False)["len"].cumsum() - plen).to_numpy()
+    return pd.DataFrame(
+        {
+            "packet_id": pid,
+            "flow_pid": pid[first],
+            "forward": forward,
+            "cut": cut_of_flow[flow_no] if n else np.array([], dtype=object),
+            "dir_first": dir_first,
+            "data_ord": data_ord.astype(np.int64),
+            "data_before": data_before.astype(np.int64),
+        }
+    )
+
+
+def _assign_partitions(idle_us: int, active_us: int):
+    def run(batches):
+        carry = None
+        for batch in batches:
+            df = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
+            if df.empty:
+                continue
+            same = np.ones(len(df), dtype=bool)
+            for c in CONV_COLUMNS:
+                v = df[c].fillna(-1) if df[c].dtype != object else df[c].fillna("\0")
+                v = v.to_numpy()
+                same &= v == v[-1]
+            tail = len(df) - int(np.argmin(same[::-1])) if not same.all() else 0
+            done, carry = df.iloc[:tail], df.iloc[tail:].reset_index(drop=True)
+            if len(done):
+                yield _assign_sorted(done.reset_index(drop=True), idle_us, active_us)
+        if carry is not None and len(carry):
+            yield _assign_sorted(carry, idle_us, active_us)
+
+    return run
 
 
 def assign_flows(
@@ -104,11 +154,21 @@ def assign_flows(
     id), direction, the flow's ``cut`` reason and sequence positions:
     ``dir_first`` (first packet of its direction), ``data_ord`` (ordinal among
     the flow's packets with payload, -1 without) and ``data_before`` (payload
-    bytes of its direction before it)."""
-    ship_package(packets.sparkSession)
+    bytes of its direction before it).
+
+    Narrow rows are hash-partitioned by conversation and sorted within each
+    partition; each task then walks its conversations in one vectorised pass."""
+    spark = packets.sparkSession
+    ship_package(spark)
     pk = with_conversation(packets)
     light = pk.select(
-        *CONVERSATION,
+        "sid",
+        "vlan",
+        "proto",
+        F.col("_lo.addr").alias("lo_a"),
+        F.col("_lo.port").alias("lo_p"),
+        F.col("_hi.addr").alias("hi_a"),
+        F.col("_hi.port").alias("hi_p"),
         "packet_id",
         F.unix_micros("ts").alias("ts_us"),
         F.coalesce((F.col("tcp_flags").bitwiseAND(RST)) != 0, F.lit(False)).alias("rst"),
@@ -116,9 +176,9 @@ def assign_flows(
         "sport",
         F.coalesce(F.length("payload"), F.lit(0)).cast("long").alias("plen"),
     )
-    assigned = light.groupBy(*CONVERSATION).applyInPandas(
-        _assign(idle * 1_000_000, active * 1_000_000), ASSIGN_SCHEMA
-    )
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ordered = light.repartition(parts, *CONV_COLUMNS).sortWithinPartitions(*CONV_COLUMNS, "ts_us", "packet_id")
+    assigned = ordered.mapInPandas(_assign_partitions(idle * 1_000_000, active * 1_000_000), ASSIGN_SCHEMA)
     return pk.drop("_lo", "_hi").join(assigned, "packet_id")
 
 
