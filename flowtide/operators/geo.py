@@ -189,8 +189,14 @@ def enrich_endpoints(
 ) -> DataFrame:
     """Left-join every endpoint to the lookup and add ``<p>asn``,
     ``<p>asnorg`` and ``<p>country``. Skipped or unmatched endpoints get 0 and
-    empty text. The row count never changes."""
+    empty text; a lookup that is not wanted (no such block table) gives the
+    defaults without a join. The row count never changes."""
     out = flows
+    if not with_asn and not with_country:
+        for _, p in endpoints:
+            out = out.withColumn(f"{p}asn", F.lit(0).cast("long")).withColumn(f"{p}asnorg", F.lit(""))
+            out = out.withColumn(f"{p}country", F.lit(""))
+        return out
     for addr_col, p in endpoints:
         out = with_lookup_key(out, addr_col, f"_{p}key", f"_{p}bucket")
         out = out.withColumn(
@@ -215,8 +221,12 @@ def enrich_endpoints(
             out = out.withColumn(f"_{p}asn_hit", hit("asn"))
             out = out.withColumn(f"{p}asn", F.coalesce(F.col(f"_{p}asn_hit.asn"), F.lit(0)).cast("long"))
             out = out.withColumn(f"{p}asnorg", F.coalesce(F.col(f"_{p}asn_hit.value"), F.lit("")))
+        else:
+            out = out.withColumn(f"{p}asn", F.lit(0).cast("long")).withColumn(f"{p}asnorg", F.lit(""))
         if with_country:
             out = out.withColumn(f"{p}country", F.coalesce(hit("cc")["value"], F.lit("")))
+        else:
+            out = out.withColumn(f"{p}country", F.lit(""))
         out = out.drop(
             f"_{p}bucket", f"_{p}short", f"_{p}key", f"_{p}asn_hit",
             f"_{p}bucket_asn", f"_{p}bucket_cc", f"_{p}short_asn", f"_{p}short_cc",

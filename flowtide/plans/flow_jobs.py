@@ -51,14 +51,17 @@ def normalize_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_flows_asn(spark: SparkSession, folder: str) -> DataFrame:
-    asn, _ = _blocks(spark, folder)
-    out = ingest.enriched_flows(spark, _lines(spark, folder), asn, None, keep=["path", "line_no"])
+    """ASN columns of the enrichment (both lookups share one bucketed table)."""
+    asn, cc = _blocks(spark, folder)
+    out = ingest.enriched_flows(spark, _lines(spark, folder), asn, cc, keep=["path", "line_no"])
     return out.select("path", "line_no", "saddr", "daddr", "sasn", "sasnorg", "dasn", "dasnorg")
 
 
 def enrich_flows_country(spark: SparkSession, folder: str) -> DataFrame:
-    _, cc = _blocks(spark, folder)
-    out = ingest.enriched_flows(spark, _lines(spark, folder), None, cc, keep=["path", "line_no"])
+    """Country columns of the enrichment; the country lookup is independent
+    of the ASN one, the two only share one bucketed table."""
+    asn, cc = _blocks(spark, folder)
+    out = ingest.enriched_flows(spark, _lines(spark, folder), asn, cc, keep=["path", "line_no"])
     return out.select("path", "line_no", "saddr", "daddr", "scountry", "dcountry")
 
 

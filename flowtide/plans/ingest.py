@@ -61,7 +61,9 @@ def enriched_flows(
     flows = analyze(normalized_from_checked(checked, keep or []), model)
     flows = drop_non_ip(flows)
     lookup = lookup_from_tables(spark, asn_blocks, country_blocks)
-    return enrich_endpoints(flows, lookup)
+    return enrich_endpoints(
+        flows, lookup, with_asn=asn_blocks is not None, with_country=country_blocks is not None
+    )
 
 
 def stored_flows(
