@@ -161,8 +161,13 @@ def empty_lookup(spark) -> DataFrame:
 
 
 def sized_for_join(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark the lookup for broadcast when its row count is within the bound."""
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+    """Materialise the lookup once (it is small and read by every endpoint
+    join) and mark it for broadcast when its row count is within the bound;
+    a larger lookup is left to a shuffle join on the bucket."""
+    from pyspark import StorageLevel
+
+    kept = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept
 
 
 def _first_containing(ranges: Column, key: Column) -> Column:
