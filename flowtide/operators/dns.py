@@ -137,7 +137,7 @@ def top_dns_names(dns_flows: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select("rank", "name", "transactions")
 
 
-# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+# DuckDB SQL over the same tables (as views) stating what the jobs above return.
 FLATTEN_DNS_RECORDS_SQL = """
 SELECT flow_id, CAST(idx - 1 AS INTEGER) AS idx, sid, ts, r.name AS name, r.rr_type AS rr_type,
        CASE r.rr_type WHEN 1 THEN 'A' WHEN 28 THEN 'AAAA' WHEN 5 THEN 'CNAME' WHEN 15 THEN 'MX'

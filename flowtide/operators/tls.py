@@ -139,7 +139,7 @@ def ja3_server_names(tls_flows: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+# DuckDB SQL over the same tables (as views) stating what the jobs above return.
 DEDUP_TLS_CERTS_SQL = """
 WITH obs AS (SELECT flow_id, ts, UNNEST(certs) AS c FROM tls_flows)
 SELECT c.issuer AS issuer, c.serial AS serial,

@@ -24,7 +24,7 @@ def _duck(folder, sql):
 
 @pytest.mark.parametrize("name,sql,keys", CASES)
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_matches_reference_sql(spark, request, which, name, sql, keys):
+def test_matches_duckdb_sql(spark, request, which, name, sql, keys):
     folder = request.getfixturevalue(which)
     got = getattr(J, name)(spark, folder).toPandas()
     exp = _duck(folder, sql)

@@ -2,7 +2,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-import reference_impl as R
+import plain_impl as R
 from flowtide.operators.validate import validate_flow_lines
 from flowtide.plans import flow_jobs, ingest
 
@@ -14,6 +14,7 @@ def _lines(spark, rows):
     )
 
 
+# A made-up collector line for these tests.
 GOOD = (
     '{"flows":{"flowStartMilliseconds":"2024-04-01 00:00:00.5","flowEndMilliseconds":"2024-04-01 00:00:01",'
     '"vlanId":0,"protocolIdentifier":6,"sourceIPv4Address":"198.51.100.7","sourceIPv6Address":"",'

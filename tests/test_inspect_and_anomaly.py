@@ -29,6 +29,7 @@ def test_classification_order(spark):
     import datetime as dt
 
     ts = dt.datetime(2024, 4, 1)
+    # made-up payloads for the test
     http = b"GET / HTTP/1.1\r\nHost: a.example\r\nX-Host: b.example\r\nHost: c.example\r\nUser-Agent: \r\n\r\n"
     rows = [
         (1, "s", ts, 6, 5000, 80, http, None),
@@ -47,6 +48,7 @@ def test_classification_order(spark):
 def test_extraction_order_and_limits(spark):
     import datetime as dt
 
+    # made-up payloads for the test
     http = b"GET / HTTP/1.1\r\nHost: a.example\r\nX-Host: b.example\r\nHost: c.example\r\nUser-Agent: \r\n\r\n"
     df = _flows(spark, [(1, "s", dt.datetime(2024, 4, 1), 6, 5000, 80, http, b"Host: r.example\r\n")])
     rules = _rules()

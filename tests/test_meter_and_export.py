@@ -2,8 +2,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-import reference_impl as R
-import reference_meter as RM
+import plain_impl as R
+import brute_meter as RM
 from flowtide.operators import export as E
 from flowtide.operators import meter as M
 from flowtide.plans import export_jobs, meter_jobs
@@ -34,6 +34,7 @@ def test_meter_cuts_on_made_up_packets(spark):
 
     t0 = dt.datetime(2024, 4, 1)
 
+    # made-up packets of one conversation for the test
     def p(pid, sec, src, sport, dst, dport, flags, payload=b""):
         return (pid, "s", t0 + dt.timedelta(seconds=sec), None, 6, src, sport, dst, dport, 40 + len(payload), flags, payload)
 
