@@ -105,3 +105,19 @@ def write_by_file(lines: DataFrame, base: str, file_col: str = "file", text_col:
         .partitionBy(file_col)
         .text(base)
     )
+
+
+def hour_file_name(hour: Column, prefix: str) -> Column:
+    """``<prefix>.<yyyyMMddHH>.json`` for the hour starting at ``hour``."""
+    return F.concat(F.lit(prefix + "."), format_utc(hour, "yyyyMMddHH"), F.lit(".json"))
+
+
+def write_hourly_lines(lines: DataFrame, base: str, prefix: str, hour_col: str = "file_hour") -> None:
+    """One text file per hour of ``hour_col`` under ``base``, each written
+    whole by one task (side outputs rotate every 3600 s)."""
+    write_by_file(lines.withColumn("file", hour_file_name(F.col(hour_col), prefix)), base)
+
+
+def write_rotated_flow_lines(lines: DataFrame, base: str, seconds: int = FLOW_FILE_SECONDS) -> None:
+    """Exported flow lines cut into one file per ``seconds`` of flow end time."""
+    write_by_file(rotation_files(lines, seconds), base)

@@ -71,3 +71,24 @@ def test_rotation_counts_every_flow(spark, sf001):
     flows = meter_jobs.assemble_flows(spark, sf001).count()
     assert summary.agg(F.sum("lines")).first()[0] == flows
     assert summary.where(F.second("interval_start") % 10 != 0).count() == 0
+
+
+def test_rotated_and_hourly_files_are_whole(spark, sf001, tmp_path):
+    import os
+
+    from flowtide.operators import dns
+    from flowtide.plans import dns_tls_jobs
+
+    lines = E.flow_json_lines(export_jobs.metered_flows(spark, sf001))
+    E.write_rotated_flow_lines(lines, str(tmp_path / "flows"))
+    folders = [d for d in os.listdir(tmp_path / "flows") if d.startswith("file=")]
+    summary = export_jobs.rotate_flow_exports(spark, sf001)
+    assert len(folders) == summary.count()
+    for d in folders:
+        assert len([f for f in os.listdir(tmp_path / "flows" / d) if f.startswith("part-")]) == 1
+    back = spark.read.text(str(tmp_path / "flows"))
+    assert back.count() == lines.count()
+    dedup = dns_tls_jobs.export_dns_dedup_lines(spark, sf001)
+    E.write_hourly_lines(dedup, str(tmp_path / "dns"), "dns")
+    assert spark.read.text(str(tmp_path / "dns")).count() == dedup.count()
+    assert dns.MAX_HITS == 1024
