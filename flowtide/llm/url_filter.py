@@ -61,11 +61,12 @@ def longest_rule(host: F.Column, path: F.Column, rules: tuple[Rule, ...]) -> F.C
 
 def character_ngrams(text: F.Column, sizes: tuple[int, ...] = (3, 4, 5)) -> F.Column:
     """All runs of so many characters; none where the text is shorter."""
-    grams = [
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))), lambda i, n=n: F.substring(text, i, F.lit(n)))
-        for n in sizes
-    ]
-    return F.concat(*grams)
+
+    def runs(n: int) -> F.Column:
+        every = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.substring(text, i, F.lit(n)))
+        return F.filter(every, lambda run: F.length(run) == n)
+
+    return F.concat(*(runs(n) for n in sizes))
 
 
 def _features(urls: DataFrame) -> DataFrame:
