@@ -49,7 +49,7 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 10, block_bytes: int = 2
 
     Both tables hold ``id`` (long) and ``v`` (array of long). A row never matches a
     query of the same id. Vectors of unequal length compare as if filled up with
-    zeros; with fewer than ``k`` other rows all are returned. Queries go out in blocks of
+    zeros; with fewer than ``k`` other rows all are returned. Products must stay within 62 bits. Queries go out in blocks of
     ``block_bytes``, so what a task holds does not depend on their number. Rows that
     repeat an id each count as a row; of queries that repeat one, the smallest vector counts.
     """
@@ -80,9 +80,10 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 10, block_bytes: int = 2
 def _best_of_block(rows: DataFrame, ids: np.ndarray, vectors: np.ndarray, largest: int, k: int) -> DataFrame:
     """Rows that reach each query's k-th best score; of those equal to it, the smallest ids of each batch."""
     width, n = vectors.shape[1], len(ids)
-    reach = np.abs(vectors).sum(axis=1) * largest
+    most = np.abs(vectors).sum(axis=1, dtype=np.float64) * largest
     # products of whole numbers are exact in doubles below 2^53
-    held = vectors.astype(np.float64 if reach.max(initial=0) < 2**53 else np.int64)
+    held = vectors.astype(np.float64 if most.max(initial=0) < 2**53 else np.int64)
+    reach = np.minimum(most, 2.0**62 - 2**10).astype(np.int64)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         step = max(1, CELLS // n)
