@@ -52,11 +52,11 @@ PRIVATE_PREFIX_PATTERN = r"^(?:10\.|192\.168\.|172\.(?:1[6-9]|2[0-9]|3[01])\.)"
 
 
 def is_ipv4(addr: Column) -> Column:
-    return addr.rlike(f"^{IPV4_PATTERN}$")
+    return addr.rlike(rf"^{IPV4_PATTERN}\z")
 
 
 def is_ipv6(addr: Column) -> Column:
-    return F.lower(addr).rlike(f"^{IPV6_PATTERN}$")
+    return F.lower(addr).rlike(rf"^{IPV6_PATTERN}\z")
 
 
 def ip_family(addr: Column) -> Column:

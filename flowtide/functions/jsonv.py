@@ -10,18 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+END_MARK = "end of the text a0c61f2e"
+
 
 def parse_strict(text: Column) -> Column:
     """Parse text holding exactly one JSON value; null otherwise.
 
     ``try_parse_json`` stops after the first value and ignores the rest, so the
-    text is parsed wrapped in a one-element array: trailing content or a second
-    value breaks the array or adds an element. Blank text gives ``[]``. Text
+    text is parsed as the first element of an array with an end mark behind it.
+    The mark is the second element only if the text is one value and nothing
+    else: a closing bracket in the text would end the array before it. Text
     with duplicate object keys is rejected by the parser."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
     one = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    return F.when(second.isNull(), one)
+    return F.when(F.try_variant_get(wrapped, "$[1]", "string") == END_MARK, one)
 
 
 def vtype(v: Column) -> Column:

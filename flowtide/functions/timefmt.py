@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Collector time text: date, space, time, optional fraction of 1 to 9 digits.
-FLOW_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d{1,9})?$"
+FLOW_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d{1,9})?\z"
 
 
 def _utc_seconds(text19: Column, pattern: str) -> Column:
@@ -44,8 +44,8 @@ def parse_asn1_time(text: Column) -> Column:
     short = F.concat(century, F.substring(text, 1, 12))
     long_ = F.substring(text, 1, 14)
     digits = (
-        F.when(text.rlike(r"^\d{12}Z$"), short)
-        .when(text.rlike(r"^\d{14}Z$"), long_)
+        F.when(text.rlike(r"^\d{12}Z\z"), short)
+        .when(text.rlike(r"^\d{14}Z\z"), long_)
     )
     return _utc_seconds(digits, "yyyyMMddHHmmss")
 

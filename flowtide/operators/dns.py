@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowtide.functions.ordering import ordinal_within_key
 from flowtide.functions.rows import ranked_top
-from flowtide.functions.timefmt import format_utc
+from flowtide.functions.timefmt import floor_to, format_utc
 
 # Resource record type codes and names (the IANA DNS parameters registry).
 BASE_TYPES = {1: "A", 28: "AAAA", 5: "CNAME", 15: "MX", 2: "NS", 12: "PTR", 16: "TXT", 33: "SRV", 6: "SOA"}
@@ -94,7 +94,7 @@ def dns_dedup_json(dedup: DataFrame) -> DataFrame:
     return dedup.select(
         *ANSWER_KEY,
         "chunk",
-        F.date_trunc("hour", "last_seen").alias("file_hour"),
+        floor_to(F.col("last_seen"), 3600).alias("file_hour"),
         F.to_json(body, {"ignoreNullFields": "false"}).alias("line"),
     )
 
@@ -108,7 +108,7 @@ def transaction_rcode(records):
 def dns_errors_by_sensor_hour(dns_flows: DataFrame) -> DataFrame:
     """Per sensor and hour: transactions, answered, NXDOMAIN and SERVFAIL."""
     tx = dns_flows.select(
-        "sid", F.date_trunc("hour", "ts").alias("hour"), transaction_rcode(F.col("records")).alias("resp")
+        "sid", floor_to(F.col("ts"), 3600).alias("hour"), transaction_rcode(F.col("records")).alias("resp")
     )
     answered = F.col("resp").isNotNull()
     agg = tx.groupBy("sid", "hour").agg(

@@ -7,13 +7,19 @@ are grouped into one row holding an array of ranges sorted longest prefix
 first. A flow then makes one equi-join per endpoint on its bucket and takes the
 first range that contains its key. The join cannot multiply rows, needs no
 aggregation afterwards, and works unchanged on a stream (stream-static join).
+The few blocks that would fill thousands of buckets stay out of them and are
+compared with every address that no bucket has a block for.
 
-The lookup is broadcast only when its row count is under a checked bound;
+The lookup is broadcast only when its size in bytes is under a checked bound;
 otherwise the equi-join on the bucket is left to a shuffle join.
 """
 
 from __future__ import annotations
 
+import json
+from typing import NamedTuple
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +28,21 @@ from flowtide.functions.ip import is_private, with_ip_key
 # Bucket widths in hex digits (4 bits each): 16 bits of IPv4, 24 bits of IPv6.
 V4_BUCKET_DIGITS = 4
 V6_BUCKET_DIGITS = 6
-# Broadcast the bucketed lookup only below this many rows (a full commercial
-# geo database is ~1M blocks, a few tens of MB once bucketed).
-MAX_BROADCAST_ROWS = 2_000_000
+# Shorter prefixes than these go to no bucket; there are at most 2^8 and 2^12 such networks.
+V4_SHORTEST = 8
+V6_SHORTEST = 12
+# Broadcast the bucketed lookup only below this size.
+MAX_BROADCAST_BYTES = 128 << 20
+
+ENTRY = "struct<neg_len: int, network: string, lo: string, hi: string, asn: bigint, value: string>"
+
+
+class GeoLookup(NamedTuple):
+    """Ranges by bucket (``bucket``, ``asn_ranges``, ``cc_ranges``) and the widest ones as constants."""
+
+    buckets: DataFrame
+    wide_asn: Column
+    wide_country: Column
 
 
 def _bits(key: Column, family: Column) -> Column:
@@ -52,7 +70,7 @@ def with_network_range(df: DataFrame, network_col: str = "network") -> DataFrame
     out = out.withColumn(
         "__plen",
         F.when(
-            F.col("__net").contains("/") & plen_text.rlike(r"^(?:0|[1-9][0-9]{0,2})$"),
+            F.col("__net").rlike(r"^[^/]*/(?:0|[1-9][0-9]{0,2})\z"),
             plen_text.try_cast("int"),
         ),
     )
@@ -117,23 +135,11 @@ def bucket_of(key: Column, family: Column) -> Column:
     return F.concat(family.cast("string"), F.lit(":"), F.substring(key, F.lit(1), _bucket_digits(family)))
 
 
-def build_lookup(ranges: DataFrame) -> DataFrame:
-    """Bucketed lookup: one row per bucket with ``asn_ranges`` and
-    ``cc_ranges``, each sorted longest prefix first (ties by network text).
-
-    A block at least as long as the bucket width lies in exactly one bucket.
-    The few shorter blocks (a /8 would otherwise fill 2^16 IPv6 buckets) go
-    into one extra row per family, bucket ``<family>:*``, searched only when
-    the address's own bucket has no containing block; any block in a bucket
-    is longer than every short block, so this keeps the longest match."""
+def build_lookup(ranges: DataFrame) -> GeoLookup:
+    """Lookup with every block in all buckets it covers, longest prefix first
+    (ties by network text); any block in a bucket is longer than the wide ones."""
     valid = ranges.where(F.col("family").isNotNull())
-    digits = _bucket_digits(F.col("family"))
-    is_long = F.col("prefix_len") >= digits * 4
-    bucket = F.when(
-        is_long,
-        F.concat(F.col("family").cast("string"), F.lit(":"), F.substring("first_key", F.lit(1), digits)),
-    ).otherwise(F.concat(F.col("family").cast("string"), F.lit(":*")))
-    placed = valid.withColumn("bucket", bucket)
+    shortest = F.when(F.col("family") == 4, V4_SHORTEST).otherwise(V6_SHORTEST)
     entry = F.struct(
         (-F.col("prefix_len")).alias("neg_len"),
         F.col("network").alias("network"),
@@ -142,32 +148,27 @@ def build_lookup(ranges: DataFrame) -> DataFrame:
         F.col("asn").alias("asn"),
         F.col("value").alias("value"),
     )
-    asn = (
-        placed.where(F.col("source") == "asn")
-        .groupBy("bucket")
-        .agg(F.sort_array(F.collect_list(entry)).alias("asn_ranges"))
-    )
-    cc = (
-        placed.where(F.col("source") == "country")
-        .groupBy("bucket")
-        .agg(F.sort_array(F.collect_list(entry)).alias("cc_ranges"))
+    wide = valid.where(F.col("prefix_len") < shortest).groupBy("source").agg(F.sort_array(F.collect_set(entry)).alias("ranges"))
+    found = {r["source"]: [e.asDict() for e in r["ranges"]] for r in wide.collect()}
+    constant = {k: F.from_json(F.lit(json.dumps(found.get(k, []))), f"array<{ENTRY}>") for k in ("asn", "country")}
+    digits = _bucket_digits(F.col("family"))
+    number = lambda key: F.conv(F.substring(key, F.lit(1), digits), 16, 10).cast("long")
+    placed = valid.where(F.col("prefix_len") >= shortest).select(
+        "family", "source", entry.alias("entry"), digits.alias("digits"), F.explode(F.sequence(number("first_key"), number("last_key"))).alias("at")
     )
-    return asn.join(cc, "bucket", "full_outer")
-
-
-def empty_lookup(spark) -> DataFrame:
-    entry = "array<struct<neg_len:int,network:string,lo:string,hi:string,asn:bigint,value:string>>"
-    return spark.createDataFrame([], f"bucket string, asn_ranges {entry}, cc_ranges {entry}")
-
+    bucket = F.concat(F.col("family").cast("string"), F.lit(":"), F.lpad(F.lower(F.hex("at")), F.col("digits"), F.lit("0")))
+    of = lambda source: F.sort_array(F.collect_list(F.when(F.col("source") == source, F.col("entry"))))
+    buckets = placed.groupBy(bucket.alias("bucket")).agg(of("asn").alias("asn_ranges"), of("country").alias("cc_ranges"))
+    return GeoLookup(sized_for_join(buckets), constant["asn"], constant["country"])
 
-def sized_for_join(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialise the lookup once (it is small and read by every endpoint
-    join) and mark it for broadcast when its row count is within the bound;
-    a larger lookup is left to a shuffle join on the bucket."""
-    from pyspark import StorageLevel
 
-    kept = lookup.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(kept) if kept.count() <= max_rows else kept
+def sized_for_join(buckets: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialise the buckets once (every endpoint join reads them) and mark
+    them for broadcast when they are small enough; otherwise they are left to
+    a shuffle join on the bucket."""
+    kept = buckets.persist(StorageLevel.MEMORY_AND_DISK)
+    size = kept.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(kept) if size <= max_bytes else kept
 
 
 def _first_containing(ranges: Column, key: Column) -> Column:
@@ -187,7 +188,7 @@ def with_lookup_key(df: DataFrame, addr_col: str, key_col: str, bucket_col: str)
 
 def enrich_endpoints(
     flows: DataFrame,
-    lookup: DataFrame,
+    lookup: GeoLookup | None,
     endpoints: tuple[tuple[str, str], ...] = (("saddr", "s"), ("daddr", "d")),
     with_asn: bool = True,
     with_country: bool = True,
@@ -204,46 +205,33 @@ def enrich_endpoints(
         return out
     for addr_col, p in endpoints:
         out = with_lookup_key(out, addr_col, f"_{p}key", f"_{p}bucket")
-        out = out.withColumn(
-            f"_{p}short", F.when(F.col(f"_{p}bucket").isNotNull(), F.concat(F.substring_index(f"_{p}bucket", ":", 1), F.lit(":*")))
+        side = lookup.buckets.select(
+            F.col("bucket").alias(f"_{p}bucket"),
+            F.col("asn_ranges").alias(f"_{p}asn_ranges"),
+            F.col("cc_ranges").alias(f"_{p}cc_ranges"),
         )
-        for kind in ("bucket", "short"):
-            side = lookup.select(
-                F.col("bucket").alias(f"_{p}{kind}"),
-                F.col("asn_ranges").alias(f"_{p}{kind}_asn"),
-                F.col("cc_ranges").alias(f"_{p}{kind}_cc"),
-            )
-            out = out.join(side, f"_{p}{kind}", "left")
+        out = out.join(side, f"_{p}bucket", "left")
         k = F.col(f"_{p}key")
 
-        def hit(kind: str) -> Column:
-            return F.coalesce(
-                _first_containing(F.col(f"_{p}bucket_{kind}"), k),
-                _first_containing(F.col(f"_{p}short_{kind}"), k),
-            )
+        def hit(ranges: str, wide: Column) -> Column:
+            return F.coalesce(_first_containing(F.col(f"_{p}{ranges}"), k), _first_containing(wide, k))
 
         if with_asn:
-            out = out.withColumn(f"_{p}asn_hit", hit("asn"))
+            out = out.withColumn(f"_{p}asn_hit", hit("asn_ranges", lookup.wide_asn))
             out = out.withColumn(f"{p}asn", F.coalesce(F.col(f"_{p}asn_hit.asn"), F.lit(0)).cast("long"))
             out = out.withColumn(f"{p}asnorg", F.coalesce(F.col(f"_{p}asn_hit.value"), F.lit("")))
         else:
             out = out.withColumn(f"{p}asn", F.lit(0).cast("long")).withColumn(f"{p}asnorg", F.lit(""))
         if with_country:
-            out = out.withColumn(f"{p}country", F.coalesce(hit("cc")["value"], F.lit("")))
+            out = out.withColumn(f"{p}country", F.coalesce(hit("cc_ranges", lookup.wide_country)["value"], F.lit("")))
         else:
             out = out.withColumn(f"{p}country", F.lit(""))
-        out = out.drop(
-            f"_{p}bucket", f"_{p}short", f"_{p}key", f"_{p}asn_hit",
-            f"_{p}bucket_asn", f"_{p}bucket_cc", f"_{p}short_asn", f"_{p}short_cc",
-        )
+        out = out.drop(f"_{p}bucket", f"_{p}key", f"_{p}asn_hit", f"_{p}asn_ranges", f"_{p}cc_ranges")
     return out
 
 
-def lookup_from_tables(
-    spark, asn_blocks: DataFrame | None, country_blocks: DataFrame | None, sized: bool = True
-) -> DataFrame:
-    """Bucketed lookup from whichever block tables are present."""
+def lookup_from_tables(asn_blocks: DataFrame | None, country_blocks: DataFrame | None) -> GeoLookup | None:
+    """Lookup from whichever block tables are present, None without any."""
     if asn_blocks is None and country_blocks is None:
-        return empty_lookup(spark)
-    lookup = build_lookup(geo_block_ranges(asn_blocks, country_blocks))
-    return sized_for_join(lookup) if sized else lookup
+        return None
+    return build_lookup(geo_block_ranges(asn_blocks, country_blocks))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtide.functions.rows import keep_where
+from flowtide.functions.timefmt import floor_to
 
 # Byte limits of extracted values, per value and per flow record.
 PER_FIELD_LIMIT = 200
@@ -233,7 +234,7 @@ def dpi_json_lines(kept: DataFrame) -> DataFrame:
     body = F.struct("flow_id", "sid", "label", "fields")
     return per_flow.select(
         "flow_id",
-        F.date_trunc("hour", "ts").alias("file_hour"),
+        floor_to(F.col("ts"), 3600).alias("file_hour"),
         F.to_json(body).alias("line"),
     )
 

@@ -36,9 +36,12 @@ def _blocks(spark: SparkSession, folder: str):
     )
 
 
-def flow_rows(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
-    """Stored flow rows (without ingest time) of the spool lines in ``folder``."""
-    asn, cc = _blocks(spark, folder)
+def flow_rows(spark: SparkSession, folder: str, keep: list[str] | None = None, geo_columns: bool = True) -> DataFrame:
+    """Stored flow rows (without ingest time) of the spool lines in ``folder``.
+
+    Reports that use no ASN or country leave the lookups out with ``geo_columns``
+    false; those columns then hold their defaults."""
+    asn, cc = _blocks(spark, folder) if geo_columns else (None, None)
     return ingest.stored_flows(spark, _lines(spark, folder), asn, cc, keep=keep)
 
 
@@ -51,17 +54,16 @@ def normalize_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_flows_asn(spark: SparkSession, folder: str) -> DataFrame:
-    """ASN columns of the enrichment (both lookups share one bucketed table)."""
-    asn, cc = _blocks(spark, folder)
-    out = ingest.enriched_flows(spark, _lines(spark, folder), asn, cc, keep=["path", "line_no"])
+    """ASN columns of the enrichment."""
+    asn, _ = _blocks(spark, folder)
+    out = ingest.enriched_flows(spark, _lines(spark, folder), asn, None, keep=["path", "line_no"])
     return out.select("path", "line_no", "saddr", "daddr", "sasn", "sasnorg", "dasn", "dasnorg")
 
 
 def enrich_flows_country(spark: SparkSession, folder: str) -> DataFrame:
-    """Country columns of the enrichment; the country lookup is independent
-    of the ASN one, the two only share one bucketed table."""
-    asn, cc = _blocks(spark, folder)
-    out = ingest.enriched_flows(spark, _lines(spark, folder), asn, cc, keep=["path", "line_no"])
+    """Country columns of the enrichment."""
+    _, cc = _blocks(spark, folder)
+    out = ingest.enriched_flows(spark, _lines(spark, folder), None, cc, keep=["path", "line_no"])
     return out.select("path", "line_no", "saddr", "daddr", "scountry", "dcountry")
 
 
@@ -86,7 +88,7 @@ def address_geo_lookup(spark: SparkSession, folder: str) -> DataFrame:
     ).where(F.col("addr") != "")
     counted = addrs.groupBy("addr").agg(F.count(F.lit(1)).alias("flows"))
     asn, cc = _blocks(spark, folder)
-    lookup = geo.lookup_from_tables(spark, asn, cc)
+    lookup = geo.lookup_from_tables(asn, cc)
     enriched = geo.enrich_endpoints(counted, lookup, endpoints=(("addr", ""),))
     enriched = with_ip_key(enriched, "addr", "ip_key")
     a = F.col("addr")
@@ -162,11 +164,11 @@ def bytes_by_dest_asn_app(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_talkers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_talkers(flow_rows(spark, folder))
+    return reports.top_talkers(flow_rows(spark, folder, geo_columns=False))
 
 
 def flow_volume_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.flow_volume_per_minute(flow_rows(spark, folder))
+    return reports.flow_volume_per_minute(flow_rows(spark, folder, geo_columns=False))
 
 
 def bytes_by_country_pair(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,7 +176,7 @@ def bytes_by_country_pair(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def port_usage_by_protocol(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.port_usage_by_protocol(flow_rows(spark, folder))
+    return reports.port_usage_by_protocol(flow_rows(spark, folder, geo_columns=False))
 
 
 def external_peers_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,20 +184,20 @@ def external_peers_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def port_scan_suspects(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.port_scan_suspects(flow_rows(spark, folder))
+    return reports.port_scan_suspects(flow_rows(spark, folder, geo_columns=False))
 
 
 def approx_distinct_peers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_distinct_peers(flow_rows(spark, folder))
+    return reports.approx_distinct_peers(flow_rows(spark, folder, geo_columns=False))
 
 
 def approx_flow_bytes_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_flow_bytes_quantiles(flow_rows(spark, folder))
+    return reports.approx_flow_bytes_quantiles(flow_rows(spark, folder, geo_columns=False))
 
 
 def periodic_connection_suspects(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.periodic_connection_suspects(flow_rows(spark, folder))
+    return reports.periodic_connection_suspects(flow_rows(spark, folder, geo_columns=False))
 
 
 def services_first_seen_after_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.services_first_seen_after_baseline(flow_rows(spark, folder))
+    return reports.services_first_seen_after_baseline(flow_rows(spark, folder, geo_columns=False))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flowtide.functions.ip import is_private
 from flowtide.functions.rows import ranked_top
+from flowtide.functions.timefmt import floor_to
 
 BASELINE_END = "2024-04-04 00:00:00"
 
@@ -41,7 +42,7 @@ def top_talkers(flows: DataFrame, k: int = 20) -> DataFrame:
 
 def flow_volume_per_minute(flows: DataFrame) -> DataFrame:
     """Flows, bytes and packets per sensor and minute of flow start."""
-    return flows.groupBy("sid", F.date_trunc("minute", "stime").alias("minute")).agg(
+    return flows.groupBy("sid", floor_to(F.col("stime"), 60).alias("minute")).agg(
         F.count(F.lit(1)).alias("flows"),
         F.sum(_bytes()).alias("bytes"),
         F.sum(F.col("spkts") + F.col("dpkts")).alias("packets"),
@@ -83,7 +84,7 @@ def external_peers_by_sensor(flows: DataFrame) -> DataFrame:
 def port_scan_suspects(flows: DataFrame, threshold: int = 20) -> DataFrame:
     """Source/destination pairs touching many ports of one host in an hour."""
     return (
-        flows.groupBy("saddr", "daddr", F.date_trunc("hour", "stime").alias("hour"))
+        flows.groupBy("saddr", "daddr", floor_to(F.col("stime"), 3600).alias("hour"))
         .agg(
             F.count_distinct("dport").alias("ports"),
             F.count(F.lit(1)).alias("flows"),
@@ -155,11 +156,7 @@ def periodic_connection_suspects(
 ) -> DataFrame:
     """Client/server pairs whose connection starts are near-evenly spaced."""
     keys = ["sid", "saddr", "daddr", "dport"]
-    counts = flows.groupBy(*keys).agg(F.count(F.lit(1)).alias("flows")).where(
-        F.col("flows") >= min_flows
-    )
-    candidates = flows.join(counts.select(*keys), keys, "left_semi")
-    stats = ordered_gap_stats(candidates, keys, "stime")
+    stats = ordered_gap_stats(flows, keys, "stime").where(F.col("n") >= min_flows)
     m = F.col("n") - 1
     mean = F.col("gap_sum") / m
     var = F.greatest(F.col("gap_sq_sum") / m - mean * mean, F.lit(0.0))

@@ -60,7 +60,7 @@ def enriched_flows(
     checked = check_lines(lines) if checked is None else checked
     flows = analyze(normalized_from_checked(checked, keep or []), model)
     flows = drop_non_ip(flows)
-    lookup = lookup_from_tables(spark, asn_blocks, country_blocks)
+    lookup = lookup_from_tables(asn_blocks, country_blocks)
     return enrich_endpoints(
         flows, lookup, with_asn=asn_blocks is not None, with_country=country_blocks is not None
     )

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from flowtide.functions.timefmt import floor_to
 from flowtide.session import ship_package
 
 STATE_SCHEMA = T.StructType(
@@ -145,7 +146,7 @@ def hourly_files_batch(target: str, hour_col: str):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn("file_hour", F.date_trunc("hour", hour_col))
+            batch.withColumn("file_hour", floor_to(F.col(hour_col), 3600))
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
