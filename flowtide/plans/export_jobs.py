@@ -49,7 +49,7 @@ def packets_to_flow_table(spark: SparkSession, folder: str) -> DataFrame:
     asn = T.read_optional_table(spark, folder, T.ASN_BLOCKS)
     cc = T.read_optional_table(spark, folder, T.COUNTRY_BLOCKS)
     rows = ingest.stored_flows(spark, lines, asn, cc)
-    return ingest.stamp(rows, dt.datetime.now(dt.timezone.utc)).drop("ingest_date")
+    return ingest.stamp(rows, dt.datetime.now(dt.timezone.utc))
 
 
 def run_packets_to_flow_table(

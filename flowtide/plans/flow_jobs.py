@@ -72,7 +72,7 @@ def ingest_flow_rows(spark: SparkSession, folder: str) -> DataFrame:
     import datetime as dt
 
     rows = flow_rows(spark, folder)
-    return ingest.stamp(rows, dt.datetime.now(dt.timezone.utc)).drop("ingest_date")
+    return ingest.stamp(rows, dt.datetime.now(dt.timezone.utc))
 
 
 def geo_block_ranges(spark: SparkSession, folder: str) -> DataFrame:

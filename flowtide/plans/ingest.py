@@ -5,8 +5,9 @@ validate -> normalise -> (optional analyzer) -> drop non-IP -> enrich -> stamp
 bucketed geo lookup, broadcast after a size check.
 
 Writes are idempotent per run: the flow and quarantine tables are partitioned
-by ``ingest_date`` and ``run_id`` and written with dynamic partition overwrite,
-so re-running a run replaces its own partitions and adds no rows.
+by ``run_id`` alone and written with dynamic partition overwrite, so running a
+run again, on whatever day, replaces its own rows and adds none. Streams write
+the same tables in the same way, one run per micro-batch.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from flowtide.operators.geo import enrich_endpoints, lookup_from_tables
 from flowtide.operators.validate import (
@@ -81,12 +83,11 @@ def stored_flows(
 
 
 def stamp(flows: DataFrame, ingest_ts: dt.datetime) -> DataFrame:
-    """One ingest time for every row of a run, and its date for partitioning."""
+    """One ingest time for every row of a run."""
     if ingest_ts.tzinfo is None:
         ingest_ts = ingest_ts.replace(tzinfo=dt.timezone.utc)
     micros = round(ingest_ts.timestamp() * 1_000_000)
-    ts = F.timestamp_micros(F.lit(micros))
-    return flows.withColumn("ingest_ts", ts).withColumn("ingest_date", F.to_date(ts))
+    return flows.withColumn("ingest_ts", F.timestamp_micros(F.lit(micros)))
 
 
 @dataclass
@@ -97,18 +98,23 @@ class IngestResult:
     quarantine_table: str
 
 
-def register_flow_view(spark: SparkSession, flow_table: str, name: str = "flow") -> DataFrame:
-    """Expose the stored table to read-only SQL as a temporary view."""
-    df = spark.read.parquet(flow_table)
+def register_flow_view(
+    spark: SparkSession, flow_table: str, name: str = "flow", schema: StructType | None = None
+) -> DataFrame:
+    """Expose the stored table to read-only SQL as a temporary view. A table
+    without any rows yet needs ``schema``."""
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(flow_table)
     df.createOrReplaceTempView(name)
     return df
 
 
-def write_run(df: DataFrame, target: str) -> None:
+def write_run(df: DataFrame, target: str, run_id: str) -> None:
+    """Store the rows of one run, in place of what it stored before."""
     (
-        df.write.mode("overwrite")
+        df.withColumn("run_id", F.lit(run_id))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingest_date", "run_id")
+        .partitionBy("run_id")
         .parquet(target)
     )
 
@@ -130,7 +136,7 @@ def ingest_flow_files(
     Valid IP flows are appended to ``flow_table``; invalid lines go to
     ``quarantine_table`` with path, line number, text and reason. A bad line
     never stops its file. Passing the same ``run_id`` again replaces that run's
-    partitions, so a retried run adds no rows. A missing lookup table (None)
+    rows, so a retried run adds no rows. A missing lookup table (None)
     keeps the default geo values."""
     run_id = run_id or uuid.uuid4().hex
     ingest_ts = ingest_ts or dt.datetime.now(dt.timezone.utc)
@@ -139,14 +145,13 @@ def ingest_flow_files(
         flows = enriched_flows(
             spark, lines, asn_blocks, country_blocks, model=model, checked=checked
         ).select(*STORED_COLUMNS, *(extra or []))
-        flows = stamp(flows, ingest_ts).withColumn("run_id", F.lit(run_id))
-        write_run(flows, flow_table)
+        flows = stamp(flows, ingest_ts)
+        write_run(flows, flow_table, run_id)
         bad = invalid_lines(checked).select(
             "path", "line_no", "line", F.col("_error").alias("reason")
         )
-        bad = stamp(bad, ingest_ts).withColumn("run_id", F.lit(run_id))
-        write_run(bad, quarantine_table)
+        write_run(stamp(bad, ingest_ts), quarantine_table, run_id)
     finally:
         checked.unpersist()
-    register_flow_view(spark, flow_table)
+    register_flow_view(spark, flow_table, schema=StructType([*flows.schema, StructField("run_id", StringType())]))
     return IngestResult(run_id, ingest_ts, flow_table, quarantine_table)

@@ -1,63 +1,60 @@
 """Spool file readers: collector JSON-lines files to rows of
-(path, line_no, line, arrived), in batch or as a stream."""
+(path, line_no, line, arrived), in batch or as a stream.
+
+Files are read line by line and may be split over tasks, so a large file needs
+no more memory than a small one.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+_FROM_FILE = (
+    "_metadata.file_path as path",
+    "_metadata.file_block_start as block",
+    "value as line",
+    "_metadata.file_modification_time as arrived",
+)
+
 
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """Split whole-file rows (``path``, ``value``, ``arrived``) into lines with
-    1-based numbers. A final newline does not add an empty line."""
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    return files.select(
-        "path",
-        "arrived",
-        F.posexplode(F.split(body, "\n")).alias("i", "line"),
-    ).select("path", (F.col("i") + 1).cast("long").alias("line_no"), "line", "arrived")
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Replace ``block`` by ``line_no``, the 1-based number of each line in its
+    file. ``lines`` must come straight from the reader, in batch (within a
+    micro-batch for a stream): rows are in file order within a block."""
+    place = Window.partitionBy("path").orderBy("block", "_order")
+    ordered = lines.withColumn("_order", F.monotonically_increasing_id())
+    return ordered.select("path", F.row_number().over(place).cast("long").alias("line_no"), "line", "arrived")
 
 
 def read_flow_json(spark: SparkSession, glob: str) -> DataFrame:
-    """Every file matching ``glob``, one row per line. Collector files are
-    small (one rotation interval each), so each is read whole and split."""
-    files = spark.read.option("wholetext", "true").text(glob).select(
-        F.col("_metadata.file_path").alias("path"),
-        "value",
-        F.col("_metadata.file_modification_time").alias("arrived"),
-    )
-    return lines_of_files(files)
+    """Every line of the files matching ``glob``, blank ones included. A final
+    newline does not add an empty line."""
+    return with_line_numbers(spark.read.text(glob, lineSep="\n").selectExpr(*_FROM_FILE))
 
 
 def read_spool_text(spark: SparkSession, spool_dir: str) -> DataFrame:
     """Lines of a spool written with ``partitionBy("sid", "file")``; the path
     of each line is rebuilt as ``<spool_dir>/<sid>/<file>``."""
-    files = spark.read.option("wholetext", "true").text(spool_dir)
-    files = files.select(
-        F.concat(F.lit(spool_dir.rstrip("/") + "/"), F.col("sid"), F.lit("/"), F.col("file")).alias("path"),
-        "value",
-        F.col("_metadata.file_modification_time").alias("arrived"),
-    )
-    return lines_of_files(files)
+    part = lambda name: F.url_decode(F.regexp_extract("path", rf"/{name}=([^/]*)/", 1))
+    lines = read_flow_json(spark, f"{spool_dir.rstrip('/')}/*/*")
+    rebuilt = F.concat(F.lit(spool_dir.rstrip("/") + "/"), part("sid"), F.lit("/"), part("file"))
+    return lines.withColumn("path", rebuilt)
 
 
 def stream_flow_json(spark: SparkSession, directory: str, max_files_per_trigger: int = 100,
                      clean_source: str = "off", archive_dir: str | None = None) -> DataFrame:
-    """The spool as a stream of whole files. Consumed files are kept by
+    """The spool as a stream of lines: path, block, line and arrived; number them
+    per micro-batch with ``with_line_numbers``. Consumed files are kept by
     default; with ``clean_source='archive'`` they move to ``archive_dir`` (or
     are deleted with ``'delete'``) only after the batch that read them commits."""
     reader = (
         spark.readStream.format("text")
-        .option("wholetext", "true")
+        .option("lineSep", "\n")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("recursiveFileLookup", "true")
         .option("cleanSource", clean_source)
     )
     if archive_dir:
         reader = reader.option("sourceArchiveDir", archive_dir)
-    files = reader.load(directory).select(
-        F.col("_metadata.file_path").alias("path"),
-        "value",
-        F.col("_metadata.file_modification_time").alias("arrived"),
-    )
-    return lines_of_files(files)
+    return reader.load(directory).selectExpr(*_FROM_FILE)
