@@ -51,6 +51,13 @@ def distinct_packets(packets: DataFrame) -> DataFrame:
     return packets.dropDuplicates(["packet_id"])
 
 
+def data_length(packets: DataFrame) -> Column:
+    """Payload bytes of a packet: ``data_len`` where the table has it (a capture
+    may hold less than was sent), else the payload's own length."""
+    length = F.col("data_len") if "data_len" in packets.columns else F.length("payload")
+    return F.coalesce(length, F.lit(0)).cast("long")
+
+
 def with_conversation(packets: DataFrame) -> DataFrame:
     a = F.struct(F.col("src").alias("addr"), F.col("sport").alias("port"))
     b = F.struct(F.col("dst").alias("addr"), F.col("dport").alias("port"))
@@ -174,7 +181,7 @@ def assign_flows(
         F.coalesce((F.col("tcp_flags").bitwiseAND(RST)) != 0, F.lit(False)).alias("rst"),
         "src",
         "sport",
-        F.coalesce(F.length("payload"), F.lit(0)).cast("long").alias("plen"),
+        data_length(packets).alias("plen"),
     )
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ordered = light.repartition(parts, *CONV_COLUMNS).sortWithinPartitions(*CONV_COLUMNS, "ts_us", "packet_id")
@@ -215,7 +222,7 @@ def metered_flows(assigned: DataFrame, max_payload: int = MAX_PAYLOAD) -> DataFr
     flags, inter-arrival means, payload directions, entropy and end reason."""
     fwd, rev = F.col("forward"), ~F.col("forward")
     flags = F.coalesce(F.col("tcp_flags"), F.lit(0))
-    plen = F.coalesce(F.length("payload"), F.lit(0)).cast("long")
+    plen = data_length(assigned)
     ts_us = F.unix_micros("ts")
     first = F.min_by(F.struct("src", "sport", "dst", "dport"), F.struct("ts", "packet_id"))
     part = F.struct(

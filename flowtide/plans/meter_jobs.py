@@ -3,10 +3,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from flowtide.operators import meter as M
 from flowtide.sources import tables as T
+from flowtide.sources.pcap import FRAME_BITS, decode_captures, file_numbers
 
 
 def metered(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,3 +42,40 @@ def flow_payload_entropy(spark: SparkSession, folder: str) -> DataFrame:
 
 def flow_end_reason(spark: SparkSession, folder: str) -> DataFrame:
     return metered(spark, folder).select("first_packet_id", "reason")
+
+
+def flows_of_captures(files: DataFrame, skipped: Observation | None = None) -> DataFrame:
+    """Flows and their counters from captures (file_id, sid, content), across files.
+
+    A flow is named by its first packet's file and frame. Once the flows have been
+    computed, ``skipped`` holds how many ``files`` and ``frames`` could not be used.
+    """
+    files = files.withColumnRenamed("file_id", "name")
+    numbers = file_numbers(files, "name")
+    records = decode_captures(files.join(numbers, "name")).drop("payload").withColumn("payload", F.lit(None).cast("binary"))
+    if skipped:
+        bad = F.col("problem").isNotNull()
+        records = records.observe(
+            skipped, F.count_if(bad & (F.col("frame") == 0)).alias("files"), F.count_if(bad & (F.col("frame") > 0)).alias("frames")
+        )
+    flows = M.metered_flows(M.assign_flows(records.where("problem is null").drop("problem", "file_id", "frame")))
+    first = F.col("first_packet_id")
+    named = flows.withColumn("file_id", F.shiftright(first, FRAME_BITS)).join(numbers, "file_id")
+    return named.select(
+        F.col("name").alias("file_id"), first.bitwiseAND(F.lit((1 << FRAME_BITS) - 1)).alias("frame"),
+        "sid", "vlan", "proto", "saddr", "sport", "daddr", "dport", "stime", "ltime",
+        "spkts", "dpkts", "sbytes", "dbytes", "sdata", "ddata", "cut",
+    )
+
+
+def capture_file_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Flows of all captures in ``folder``; what was skipped is a metric of the query."""
+    return flows_of_captures(T.read_table(spark, folder, T.CAPTURE_FILES), Observation("skipped captures"))
+
+
+def capture_packets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every IP packet of the captures in ``folder``, with its file and frame number."""
+    files = T.read_table(spark, folder, T.CAPTURE_FILES).withColumnRenamed("file_id", "name")
+    packets = decode_captures(files.join(file_numbers(files, "name"), "name")).where("problem is null")
+    names = file_numbers(files, "name")
+    return packets.join(names, "file_id").drop("packet_id", "file_id", "problem").withColumnRenamed("name", "file_id")

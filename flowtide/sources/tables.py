@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 FLOW_LINES = "flow_lines"
 PACKETS = "packets"
 PAYLOAD_FLOWS = "payload_flows"
+CAPTURE_FILES = "capture_files"
 DNS_FLOWS = "dns_flows"
 TLS_FLOWS = "tls_flows"
 ASN_BLOCKS = "asn_blocks"
