@@ -331,3 +331,30 @@ def unexpected_port_services(classified: DataFrame, rules: list[Rule]) -> DataFr
     return keep_where(classified, (F.col("label") != 0) & ~hinted).select(
         "flow_id", "sid", "proto", "sport", "dport", "label"
     )
+
+
+# Label and the start of a line that is a response worth listing: the code, then its text.
+RESPONSES = {
+    25: r"(?s)^(220|[45][0-5][0-9](?=[ -]))(.*)",
+    110: r"(?s)^(\+OK|-ERR)(.*)",
+    119: r"(?s)^([1-5][0-489][0-9](?= ))(.*)",
+}
+
+
+def server_responses(classified: DataFrame) -> DataFrame:
+    """What mail and news servers answered, line by line; SMTP only lists its greeting and errors."""
+    rows = keep_where(classified, F.col("label").isin(list(RESPONSES)) & F.col("_rev").isNotNull())
+    pieces = F.split("_rev", "\r\n")
+    lines = rows.select("flow_id", "label", F.posexplode(F.slice(pieces, 1, F.size(pieces) - 1)).alias("i", "line"))
+
+    def part(group: int) -> Column:
+        out = F.lit("")
+        for label, pattern in RESPONSES.items():
+            out = F.when(F.col("label") == label, F.regexp_extract("line", pattern, group)).otherwise(out)
+        return out
+
+    found = lines.select("flow_id", (F.col("i") + 1).cast("int").alias("line_no"), "label", part(1).alias("code"), part(2).alias("text"))
+    return found.where("code != ''").select(
+        "flow_id", "line_no", "label", "code", F.regexp_replace("text", "^[ -]", "").alias("text"),
+        F.col("code").rlike("^(-ERR|[45])").alias("is_error"),
+    )

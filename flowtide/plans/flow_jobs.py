@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from flowtide.functions.ip import ip_family, is_private, with_ip_key
 from flowtide.operators import geo
+from flowtide.operators.dns import flatten_dns_records
 from flowtide.operators.validate import (
     REASONS,
     check_lines,
+    drop_non_ip,
     normalize_flows as normalize_lines,
     sensor_of,
     valid_lines,
@@ -201,3 +203,16 @@ def periodic_connection_suspects(spark: SparkSession, folder: str) -> DataFrame:
 
 def services_first_seen_after_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return reports.services_first_seen_after_baseline(flow_rows(spark, folder, geo_columns=False))
+
+
+def device_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.device_inventory(flow_rows(spark, folder, geo_columns=False))
+
+
+def sensor_traffic_vs_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sensor_traffic_vs_baseline(flow_rows(spark, folder, geo_columns=False))
+
+
+def name_flows_by_dns(spark: SparkSession, folder: str) -> DataFrame:
+    flows = drop_non_ip(normalize_lines(_lines(spark, folder)))
+    return reports.name_flows_by_dns(flows, flatten_dns_records(T.read_table(spark, folder, T.DNS_FLOWS)))

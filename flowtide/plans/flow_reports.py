@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtide.functions.ip import is_private
+from flowtide.functions.ip import is_private, with_ip_key
 from flowtide.functions.rows import ranked_top
 from flowtide.functions.timefmt import floor_to
 
@@ -187,3 +187,94 @@ def services_first_seen_after_baseline(flows: DataFrame, baseline_end: str = BAS
         "flows",
         "clients",
     )
+
+
+def device_inventory(flows: DataFrame) -> DataFrame:
+    """Per sensor, every private address at either end of a flow: when it was
+    seen, its traffic, peers, the services it answered on and its applications.
+
+    A flow from a device to itself counts once, with both directions' bytes."""
+    service = F.concat_ws("/", "proto", "dport")
+    source = F.struct(
+        F.col("saddr").alias("device"), F.col("daddr").alias("peer"), F.col("sbytes").alias("out"),
+        F.col("dbytes").alias("in"), F.lit(1).alias("flows"), F.lit(None).cast("string").alias("service"),
+        F.when(F.col("applabel") != "", F.col("applabel")).alias("app"),
+    )
+    target = F.struct(
+        F.col("daddr").alias("device"), F.col("saddr").alias("peer"), F.col("dbytes").alias("out"),
+        F.col("sbytes").alias("in"), (F.col("saddr") != F.col("daddr")).cast("int").alias("flows"),
+        F.when(F.col("dpkts") > 0, service).alias("service"), F.lit(None).cast("string").alias("app"),
+    )
+    ends = flows.select("sid", "stime", "ltime", F.explode(F.array(source, target)).alias("end")).select("sid", "stime", "ltime", "end.*")
+    return ends.where(is_private(F.col("device"))).groupBy("sid", "device").agg(
+        F.min("stime").alias("first_seen"),
+        F.max("ltime").alias("last_seen"),
+        F.sum("flows").alias("flows"),
+        F.sum("out").alias("bytes_out"),
+        F.sum("in").alias("bytes_in"),
+        F.count_distinct("peer").alias("peers"),
+        F.array_sort(F.collect_set("service")).alias("services"),
+        F.array_sort(F.collect_set("app")).alias("apps"),
+    )
+
+
+def sensor_traffic_vs_baseline(flows: DataFrame, hours: int = 24) -> DataFrame:
+    """Each sensor's hourly bytes against the median of the ``hours`` before,
+    from the first hour that has so many behind it. Silent hours count as 0."""
+    hourly = flows.groupBy("sid", floor_to(F.col("stime"), 3600).alias("hour")).agg(
+        F.count(F.lit(1)).alias("flows"), F.sum(_bytes()).alias("bytes")
+    )
+    hourly = hourly.withColumn("_n", F.expr("unix_seconds(hour) div 3600"))
+    by_hour = Window.partitionBy("sid").orderBy("_n")
+    before = F.collect_list("bytes").over(by_hour.rangeBetween(-hours, -1))
+    every = F.array_sort(F.concat("_before", F.array_repeat(F.lit(0).cast("long"), F.lit(hours) - F.size("_before"))))
+    usual = (F.element_at(every, (hours + 1) // 2) + F.element_at(every, hours // 2 + 1)) / F.lit(2.0)
+    first = F.min("_n").over(Window.partitionBy("sid"))
+    compared = hourly.withColumns({"_before": before, "_first": first}).where(F.col("_n") - F.col("_first") >= hours)
+    return compared.withColumn("usual_bytes", usual).select(
+        "sid", "hour", "flows", "bytes", "usual_bytes", F.try_divide("bytes", "usual_bytes").alias("ratio")
+    )
+
+
+def last_before(events: DataFrame, facts: DataFrame, keys: list[str], order: list[str], chunk_seconds: int = 3600) -> DataFrame:
+    """``events`` with ``fact``: the latest row of ``facts`` with the same keys at or before ``ts``, else null.
+
+    Equal times of facts go by the ``order`` columns, the greatest last. Keys must not be
+    null. Both sides are cut into time chunks, so a hot key spreads over many tasks; what
+    holds at a chunk's start comes from one row per chunk."""
+    chunk = F.floor(F.unix_micros("ts") / F.lit(chunk_seconds * 1_000_000)).alias("_chunk")
+    fact = F.struct("ts", *order, *[c for c in facts.columns if c not in (*keys, "ts", *order)])
+    known = facts.select(*keys, "ts", chunk, fact.alias("_fact"), F.lit(None).alias("_event"))
+    asked = events.select(*keys, "ts", chunk, F.lit(None).alias("_fact"), F.struct("*").alias("_event"))
+    both = known.withColumn("_event", F.lit(None).cast(asked.schema["_event"].dataType)).unionByName(
+        asked.withColumn("_fact", F.lit(None).cast(known.schema["_fact"].dataType))
+    )
+    # facts come before events of the same time
+    within = Window.partitionBy(*keys, "_chunk").orderBy("ts", F.col("_event").isNotNull(), "_fact")
+    held = both.withColumn("_held", F.last("_fact", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = both.groupBy(*keys, "_chunk").agg(F.max("_fact").alias("_latest"))
+    carried = chunks.select(*keys, "_chunk", F.last("_latest", ignorenulls=True).over(earlier).alias("_carried"))
+    return held.where(F.col("_event").isNotNull()).join(carried, [*keys, "_chunk"]).select(
+        "_event.*", F.coalesce("_held", "_carried").alias("fact")
+    )
+
+
+def name_flows_by_dns(flows: DataFrame, records: DataFrame) -> DataFrame:
+    """``flows`` (path, line_no, sid, stime, daddr) with the name that last
+    resolved to the destination at the same sensor, and when it did.
+
+    ``records`` are flattened DNS records; an answer holds until a later one."""
+    columns = ["path", "line_no", "sid", "stime", "daddr"]
+    asked = with_ip_key(flows.select(*columns), "daddr", "address").withColumn("ts", F.col("stime"))
+    answers = with_ip_key(records.where(F.col("type_name").isin("A", "AAAA")), "data", "address").where(
+        "address is not null and sid is not null and ts is not null"
+    ).select("sid", "address", "ts", "flow_id", "idx", F.regexp_replace(F.lower("name"), r"\.\z", "").alias("name"))
+    placed = "address is not null and sid is not null and ts is not null"
+    named = last_before(asked.where(placed), answers, ["sid", "address"], ["flow_id", "idx"]).select(
+        *columns, F.col("fact.name").alias("dns_name"), F.col("fact.ts").alias("answered_at")
+    )
+    nameless = asked.where(f"not ({placed})").select(
+        *columns, F.lit(None).cast("string").alias("dns_name"), F.lit(None).cast("timestamp").alias("answered_at")
+    )
+    return named.unionByName(nameless)

@@ -107,3 +107,8 @@ def http_host_summary(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("host")
         .agg(F.count_distinct("flow_id").alias("flows"), F.count_distinct("ua").alias("user_agents"))
     )
+
+
+def mail_news_responses(spark: SparkSession, folder: str) -> DataFrame:
+    classified, _ = classified_flows(spark, folder)
+    return I.server_responses(classified)
