@@ -3,14 +3,13 @@ packet-to-table job. Each query function takes (spark, folder)."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtide.operators import export as E
 from flowtide.operators import meter as M
 from flowtide.plans import ingest
+from flowtide.session import job_folder
 from flowtide.sources import spool
 from flowtide.sources import tables as T
 
@@ -43,13 +42,17 @@ def spool_lines_of(lines: DataFrame, spool_root: str) -> DataFrame:
 
 
 def packets_to_flow_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored flow rows of the packets in ``folder``: meter, export as
-    collector JSON, then validate, normalise and enrich like spooled flows."""
-    lines = spool_lines_of(E.flow_json_lines(metered_flows(spark, folder)), "/spool/flow")
-    asn = T.read_optional_table(spark, folder, T.ASN_BLOCKS)
-    cc = T.read_optional_table(spark, folder, T.COUNTRY_BLOCKS)
-    rows = ingest.stored_flows(spark, lines, asn, cc)
-    return ingest.stamp(rows, dt.datetime.now(dt.timezone.utc))
+    """Meter the packets in ``folder``, write them as spool files, ingest those
+    into a new flow table and return what it stores."""
+    out = job_folder(spark, "packets-to-flow")
+    run_packets_to_flow_table(
+        spark,
+        T.read_table(spark, folder, T.PACKETS),
+        T.read_optional_table(spark, folder, T.ASN_BLOCKS),
+        T.read_optional_table(spark, folder, T.COUNTRY_BLOCKS),
+        f"{out}/spool", f"{out}/flow", f"{out}/quarantine",
+    )
+    return spark.table("flow").select(*ingest.STORED_COLUMNS, "ingest_ts")
 
 
 def run_packets_to_flow_table(

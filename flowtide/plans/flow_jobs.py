@@ -23,7 +23,8 @@ from flowtide.operators.validate import (
 )
 from flowtide.plans import flow_reports as reports
 from flowtide.plans import ingest
-from flowtide.plans.route import route_records
+from flowtide.plans.route import route_records, write_routed
+from flowtide.session import job_folder
 from flowtide.sources import tables as T
 
 
@@ -70,11 +71,10 @@ def enrich_flows_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_flow_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows one batch ingest run stores, stamped with the run's time."""
-    import datetime as dt
-
-    rows = flow_rows(spark, folder)
-    return ingest.stamp(rows, dt.datetime.now(dt.timezone.utc))
+    """Ingest the spool lines into a new flow table and return what it stores."""
+    out = job_folder(spark, "ingest")
+    ingest.ingest_flow_files(spark, _lines(spark, folder), *_blocks(spark, folder), f"{out}/flow", f"{out}/quarantine")
+    return spark.table("flow").select(*ingest.STORED_COLUMNS, "ingest_ts")
 
 
 def geo_block_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +158,10 @@ def ingest_quality_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_spool_records(spark: SparkSession, folder: str) -> DataFrame:
-    return route_records(_lines(spark, folder)).select("path", "line_no", "kind", "target")
+    """Write every line to its target's folder and return where each went."""
+    out = job_folder(spark, "routed")
+    write_routed(route_records(_lines(spark, folder)), out, "1")
+    return spark.read.parquet(out).select("path", "line_no", "kind", "target")
 
 
 def bytes_by_dest_asn_app(spark: SparkSession, folder: str) -> DataFrame:

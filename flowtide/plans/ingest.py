@@ -5,9 +5,10 @@ validate -> normalise -> (optional analyzer) -> drop non-IP -> enrich -> stamp
 bucketed geo lookup, broadcast after a size check.
 
 Writes are idempotent per run: the flow and quarantine tables are partitioned
-by ``run_id`` alone and written with dynamic partition overwrite, so running a
-run again, on whatever day, replaces its own rows and adds none. Streams write
-the same tables in the same way, one run per micro-batch.
+by ``ingest_date`` and ``run_id`` and written with dynamic partition overwrite.
+A run that is repeated, on whatever day, keeps its first ingest time, so it
+replaces its own rows and adds none. Streams write the same tables in the same
+way, one run per micro-batch.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from flowtide.operators.geo import enrich_endpoints, lookup_from_tables
 from flowtide.operators.validate import (
@@ -109,16 +111,32 @@ def register_flow_view(
 
 
 def write_run(df: DataFrame, target: str, run_id: str) -> None:
-    """Store the rows of one run, in place of what it stored before."""
+    """Store the stamped rows of one run, in place of what it stored before."""
     (
-        df.withColumn("run_id", F.lit(run_id))
+        df.withColumns({"ingest_date": F.to_date(F.to_utc_timestamp("ingest_ts", F.current_timezone())), "run_id": F.lit(run_id)})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
+        .partitionBy("ingest_date", "run_id")
         .parquet(target)
     )
 
 
+def first_ingest_time(spark: SparkSession, run_id: str, *tables: str) -> dt.datetime | None:
+    """When the run with this id first stored rows in one of ``tables``, if it did."""
+    for table in tables:
+        reader = spark.read.schema("ingest_ts timestamp, ingest_date date, run_id string")
+        try:
+            stored = reader.parquet(table).where(F.col("run_id") == run_id)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue
+        micros = stored.agg(F.min(F.unix_micros("ingest_ts"))).first()[0]
+        if micros is not None:
+            return dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
+    return None
+
+
 def ingest_flow_files(
     spark: SparkSession,
     lines: DataFrame,
@@ -139,7 +157,7 @@ def ingest_flow_files(
     rows, so a retried run adds no rows. A missing lookup table (None)
     keeps the default geo values."""
     run_id = run_id or uuid.uuid4().hex
-    ingest_ts = ingest_ts or dt.datetime.now(dt.timezone.utc)
+    ingest_ts = first_ingest_time(spark, run_id, flow_table, quarantine_table) or ingest_ts or dt.datetime.now(dt.timezone.utc)
     checked = check_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         flows = enriched_flows(
@@ -153,5 +171,5 @@ def ingest_flow_files(
         write_run(stamp(bad, ingest_ts), quarantine_table, run_id)
     finally:
         checked.unpersist()
-    register_flow_view(spark, flow_table, schema=StructType([*flows.schema, StructField("run_id", StringType())]))
+    register_flow_view(spark, flow_table, schema=StructType([*flows.schema, StructField("ingest_date", DateType()), StructField("run_id", StringType())]))
     return IngestResult(run_id, ingest_ts, flow_table, quarantine_table)

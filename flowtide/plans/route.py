@@ -7,7 +7,6 @@ Each line goes to exactly one output: ``flow``, ``dns``, ``tls``, ``dpi``,
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +14,6 @@ from flowtide.functions import jsonv
 
 RECORD_KINDS = ["flows", "dns", "tls", "dpi"]
 TARGET_OF_KIND = {"flows": "flow", "dns": "dns", "tls": "tls", "dpi": "dpi"}
-TARGETS = ["flow", "dns", "tls", "dpi", "other", "quarantine"]
 
 
 def route_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -35,20 +33,14 @@ def route_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def write_routed(routed: DataFrame, base: str, batch_id: int | str) -> None:
-    """Write every target to its own folder in one pass over the batch.
-
-    Each target folder is partitioned by ``batch_id`` and overwritten per
-    batch, so replaying a batch after a failure adds no rows."""
-    routed = routed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for target in TARGETS:
-            (
-                routed.where(F.col("target") == target)
-                .withColumn("batch_id", F.lit(str(batch_id)))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(f"{base.rstrip('/')}/{target}")
-            )
-    finally:
-        routed.unpersist()
+    """Write all targets in one commit, each to its own folder ``target=<name>`` under ``base``.
+
+    A batch overwrites only its own ``batch_id`` partitions, so replaying it
+    after a failure adds no rows."""
+    (
+        routed.withColumn("batch_id", F.lit(str(batch_id)))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("target", "batch_id")
+        .parquet(base)
+    )

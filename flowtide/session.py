@@ -4,6 +4,7 @@ checkpoint folder jobs use to cut lineage and keep streaming state."""
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,9 +42,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be storage every executor can reach; it is set by
-    whoever launches the job. Jobs never invent their own.
+    whoever launches the job. Only a local session without one gets a folder
+    of its own.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or _context_checkpoint_dir(spark)
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="flowtide-"))
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder before running this job"
@@ -81,7 +85,6 @@ def ship_package(spark: SparkSession) -> None:
     ``addPyFile`` (what ``--py-files`` does at submit time). Operators that run
     Python on executors call this before building their UDFs."""
     import shutil
-    import tempfile
 
     sc = spark.sparkContext
     if getattr(sc, "_flowtide_shipped", False):

@@ -138,10 +138,14 @@ def assemble_stream(
     packets: DataFrame,
     idle: int = IDLE_TIMEOUT_S,
     active: int = ACTIVE_TIMEOUT_S,
-    conversation_timeout: int = 8 * 24 * 3600,
+    *,
+    conversation_timeout: int,
 ) -> DataFrame:
     """Closed flows of a packet stream that already carries a watermark on
-    ``ts``. Repeated ``packet_id`` rows are dropped within the watermark."""
+    ``ts``. A conversation's last flow goes out, cut as ``idle``, once it has been
+    silent for ``conversation_timeout`` seconds; a packet after that starts afresh,
+    so where a batch would say ``active`` the stream says ``idle``. A longer timeout
+    keeps more state. Repeated ``packet_id`` rows are dropped within the watermark."""
     ship_package(packets.sparkSession)
     distinct = packets.dropDuplicatesWithinWatermark(["packet_id"])
     conv = with_conversation(distinct).select(

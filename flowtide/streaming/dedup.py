@@ -58,14 +58,16 @@ def _dedup_fn(key_names: list[str], gap_s: int, max_hits: int | None):
         closed = []
         for i in ready:
             ts = p_ts[i]
-            full = max_hits is not None and hits >= max_hits
-            if has_open and (ts - last_us > gap_us or full):
+            if has_open and ts - last_us > gap_us:
                 closed.append((chunk, first_us, last_us, hits))
                 has_open = False
             if not has_open:
                 has_open, chunk, first_us, last_us, hits = True, chunk + 1, ts, ts, 0
             last_us = max(last_us, ts)
             hits += 1
+            if hits == max_hits:  # a full row goes out at once
+                closed.append((chunk, first_us, last_us, hits))
+                has_open = False
         keep = [i for i in order if p_ts[i] >= wm_us]
         p_ts, p_a, p_b = [p_ts[i] for i in keep], [p_a[i] for i in keep], [p_b[i] for i in keep]
         if has_open and wm_us > last_us + gap_us:
