@@ -2,23 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from flowtide.session import CHECKPOINT_CONF, ensure_checkpoint_dir, job_folder
-
-
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one intermediate table.
-
-    A local session without a checkpoint folder gets one of its own; a cluster
-    session must name a shared one, since executors cannot see each other's disks.
-    """
-    if not spark.conf.get(CHECKPOINT_CONF, None) and spark.sparkContext.master.split("[")[0] == "local":
-        if not spark.sparkContext.getCheckpointDir():
-            ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="flowtide-"))
-    return job_folder(spark, name)
+from flowtide.session import job_folder
 
 
 def settled(df: DataFrame, name: str) -> DataFrame:
@@ -27,6 +13,6 @@ def settled(df: DataFrame, name: str) -> DataFrame:
     Cuts lineage so that later passes neither recompute it nor depend on the
     executors that made it.
     """
-    path = scratch_folder(df.sparkSession, name)
+    path = job_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
