@@ -3,13 +3,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtide.operators import meter as M
 from flowtide.sources import tables as T
 from flowtide.sources.pcap import FRAME_BITS, decode_captures, file_numbers
 
+LOG = logging.getLogger(__name__)
+
 
 def metered(spark: SparkSession, folder: str) -> DataFrame:
     packets = M.distinct_packets(T.read_table(spark, folder, T.PACKETS))
@@ -44,20 +48,24 @@ def flow_end_reason(spark: SparkSession, folder: str) -> DataFrame:
     return metered(spark, folder).select("first_packet_id", "reason")
 
 
-def flows_of_captures(files: DataFrame, skipped: Observation | None = None) -> DataFrame:
+def skipped_in_captures(files: DataFrame) -> DataFrame:
+    """How many ``files`` and ``frames`` of captures (file_id, sid, content) cannot be used, by ``problem``."""
+    numbered = files.withColumnRenamed("file_id", "name")
+    records = decode_captures(numbered.join(file_numbers(numbered, "name"), "name")).where("problem is not null")
+    return records.groupBy("problem").agg(
+        F.count_if(F.col("frame") == 0).alias("files"), F.count_if(F.col("frame") > 0).alias("frames")
+    )
+
+
+def flows_of_captures(files: DataFrame) -> DataFrame:
     """Flows and their counters from captures (file_id, sid, content), across files.
 
-    A flow is named by its first packet's file and frame. Once the flows have been
-    computed, ``skipped`` holds how many ``files`` and ``frames`` could not be used.
+    A flow is named by its first packet's file and frame. ``skipped_in_captures``
+    counts what is left out.
     """
     files = files.withColumnRenamed("file_id", "name")
     numbers = file_numbers(files, "name")
     records = decode_captures(files.join(numbers, "name")).drop("payload").withColumn("payload", F.lit(None).cast("binary"))
-    if skipped:
-        bad = F.col("problem").isNotNull()
-        records = records.observe(
-            skipped, F.count_if(bad & (F.col("frame") == 0)).alias("files"), F.count_if(bad & (F.col("frame") > 0)).alias("frames")
-        )
     flows = M.metered_flows(M.assign_flows(records.where("problem is null").drop("problem", "file_id", "frame")))
     first = F.col("first_packet_id")
     named = flows.withColumn("file_id", F.shiftright(first, FRAME_BITS)).join(numbers, "file_id")
@@ -69,8 +77,11 @@ def flows_of_captures(files: DataFrame, skipped: Observation | None = None) -> D
 
 
 def capture_file_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """Flows of all captures in ``folder``; what was skipped is a metric of the query."""
-    return flows_of_captures(T.read_table(spark, folder, T.CAPTURE_FILES), Observation("skipped captures"))
+    """Flows of all captures in ``folder``; logs how much was skipped."""
+    files = T.read_table(spark, folder, T.CAPTURE_FILES)
+    for row in skipped_in_captures(files).collect():
+        LOG.info("skipped for %s: %d capture files, %d frames", row.problem, row.files, row.frames)
+    return flows_of_captures(files)
 
 
 def capture_packets(spark: SparkSession, folder: str) -> DataFrame:

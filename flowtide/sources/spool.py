@@ -2,13 +2,14 @@
 (path, line_no, line, arrived), in batch or as a stream.
 
 Files are read line by line and may be split over tasks, so a large file needs
-no more memory than a small one.
+no more memory than a small one. Only ``stream_numbered_lines`` reads files whole.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 _FROM_FILE = (
     "_metadata.file_path as path",
@@ -48,13 +49,23 @@ def stream_flow_json(spark: SparkSession, directory: str, max_files_per_trigger:
     per micro-batch with ``with_line_numbers``. Consumed files are kept by
     default; with ``clean_source='archive'`` they move to ``archive_dir`` (or
     are deleted with ``'delete'``) only after the batch that read them commits."""
-    reader = (
-        spark.readStream.format("text")
-        .option("lineSep", "\n")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .option("cleanSource", clean_source)
-    )
+    reader = _stream(spark, max_files_per_trigger).option("lineSep", "\n").option("cleanSource", clean_source)
     if archive_dir:
         reader = reader.option("sourceArchiveDir", archive_dir)
     return reader.load(directory).selectExpr(*_FROM_FILE)
+
+
+def stream_numbered_lines(spark: SparkSession, directory: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """The spool as a stream of lines that carry their numbers already, for
+    stateful operators that need them. Each file must fit in a task's memory,
+    as those of one rotation interval do."""
+    files = _stream(spark, max_files_per_trigger).option("wholetext", "true").load(directory).selectExpr(*_FROM_FILE)
+    lines = F.split(F.regexp_replace("line", r"\n\z", ""), "\n")
+    return files.select("path", "arrived", F.posexplode(lines).alias("i", "line")).select(
+        "path", (F.col("i") + 1).cast("long").alias("line_no"), "line", "arrived"
+    )
+
+
+def _stream(spark: SparkSession, max_files_per_trigger: int) -> DataStreamReader:
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -4,9 +4,7 @@ import datetime as dt
 import ipaddress
 import struct
 
-from pyspark.sql import Observation
-
-from flowtide.plans.meter_jobs import flows_of_captures
+from flowtide.plans.meter_jobs import flows_of_captures, skipped_in_captures
 from flowtide.sources.pcap import decode_frame, ipv6_text, read_capture_files, records_of
 
 MAC = bytes(12)
@@ -72,15 +70,14 @@ def test_flows_go_on_in_the_next_file(spark):
         (500_000_000_009, "s1", capture([(5 * 10**6, back), (400 * 10**6, there)])),
         (1, "s1", b""), (2, "s1", capture([], link=101)), (3, "s1", None),
     ]
-    skipped = Observation()
     table = spark.createDataFrame(files, "file_id long, sid string, content binary")
-    rows = sorted(flows_of_captures(table, skipped).collect(), key=lambda r: r.file_id)
+    rows = sorted(flows_of_captures(table).collect(), key=lambda r: r.file_id)
     assert [(r.file_id, r.frame, r.saddr, r.sport, r.spkts, r.dpkts, r.sbytes, r.dbytes, r.sdata, r.ddata, r.cut) for r in rows] == [
         (500_000_000_007, 1, "10.0.0.1", 1000, 1, 1, 43, 40, 3, 0, "idle"),
         (500_000_000_009, 2, "10.0.0.1", 1000, 1, 0, 43, 0, 3, 0, "idle"),
     ]
     assert rows[0].ltime - rows[0].stime == dt.timedelta(seconds=5)
-    assert skipped.get == {"files": 3, "frames": 1}
+    assert {tuple(r) for r in skipped_in_captures(table).collect()} == {("no Ethernet capture", 3, 0), ("not IP", 0, 1)}
 
 
 def test_files_on_disk(spark, tmp_path):
