@@ -7,11 +7,13 @@ and pass the spool validation, so exported flows re-enter the ingest job.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtide.functions.ip import is_ipv4
 from flowtide.functions.timefmt import floor_to, format_utc
+from flowtide.session import job_folder
 
 FLOW_FILE_SECONDS = 10
 SIDE_OUTPUT_SECONDS = 3600
@@ -118,6 +120,14 @@ def write_hourly_lines(lines: DataFrame, base: str, prefix: str, hour_col: str =
     write_by_file(lines.withColumn("file", hour_file_name(F.col(hour_col), prefix)), base)
 
 
+def written_hourly(lines: DataFrame, prefix: str) -> DataFrame:
+    """Write ``lines`` (``file_hour``, ``line``, ..) into hourly files of a new job
+    folder and return them, computed once."""
+    kept = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    write_hourly_lines(kept, job_folder(lines.sparkSession, prefix), prefix)
+    return kept
+
+
 def write_rotated_flow_lines(lines: DataFrame, base: str, seconds: int = FLOW_FILE_SECONDS) -> None:
     """Exported flow lines cut into one file per ``seconds`` of flow end time."""
     write_by_file(rotation_files(lines, seconds), base)

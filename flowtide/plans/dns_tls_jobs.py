@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtide.operators import dns, tls
+from flowtide.operators.export import written_hourly
 from flowtide.sources import tables as T
 
 
@@ -29,8 +30,8 @@ def dedup_dns_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_dns_dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Deduplicated answers as JSON lines with their hourly file."""
-    return dns.dns_dedup_json(dedup_dns_answers(spark, folder))
+    """Write deduplicated answers as JSON lines into hourly files; returns the lines."""
+    return written_hourly(dns.dns_dedup_json(dedup_dns_answers(spark, folder)), "dns")
 
 
 def dns_errors_by_sensor_hour(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,12 @@ def export_flow_json_cache(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rotate_flow_exports(spark: SparkSession, folder: str) -> DataFrame:
-    return E.rotation_summary(E.flow_json_lines(metered_flows(spark, folder)))
+    """Write flow lines into one file per interval and count what each file holds."""
+    out = job_folder(spark, "flow-exports")
+    E.write_rotated_flow_lines(E.flow_json_lines(metered_flows(spark, folder)), out)
+    stored = spark.read.text(out).groupBy("file").agg(F.count(F.lit(1)).alias("lines"))
+    start = F.to_timestamp(F.concat(F.substring("file", 6, 14), F.lit("Z")), "yyyyMMddHHmmssX")
+    return stored.select(start.alias("interval_start"), "file", "lines")
 
 
 def spool_lines_of(lines: DataFrame, spool_root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtide.operators import inspect as I
+from flowtide.operators.export import written_hourly
 from flowtide.sources import tables as T
 
 CREDENTIAL_ELEMENTS = ["ftp_user", "ftp_pass", "imap_login", "authorization"]
@@ -52,7 +53,8 @@ def limit_extracted_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_dpi_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return I.dpi_json_lines(limited_items(spark, folder))
+    """Write the limited fields as JSON lines into hourly files; returns the lines."""
+    return written_hourly(I.dpi_json_lines(limited_items(spark, folder)), "dpi")
 
 
 def ssh_banners(spark: SparkSession, folder: str) -> DataFrame:
