@@ -26,12 +26,6 @@ def parse_strict(text: Column) -> Column:
     return F.when(F.try_variant_get(wrapped, "$[1]", "string") == END_MARK, one)
 
 
-def vtype(v: Column) -> Column:
-    """JSON type name of a variant value: OBJECT, ARRAY, STRING, BIGINT,
-    DECIMAL, DOUBLE, BOOLEAN or VOID (JSON null); null when absent."""
-    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
-
-
 def field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 

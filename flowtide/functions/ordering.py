@@ -44,28 +44,3 @@ def ordinal_within_key(
     return joined.withColumn(
         out_col, (F.row_number().over(wb) - 1 + F.col("__off")).cast("long")
     ).drop(b, "__off")
-
-
-def running_total_within_key(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    ts_col: str,
-    value_col: str,
-    out_col: str,
-    bucket_seconds: int = 3600,
-) -> DataFrame:
-    """Add ``out_col``: the sum of ``value_col`` over the rows of the same key
-    that come before each row in ``order`` (0 for the first), split by time
-    bucket like ``ordinal_within_key``."""
-    step = bucket_seconds * 1_000_000
-    b = "__bucket"
-    with_b = df.withColumn(b, F.floor(F.unix_micros(F.col(ts_col)) / F.lit(step)))
-    sums = with_b.groupBy(*keys, b).agg(F.sum(value_col).alias("__s"))
-    wk = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.withColumn("__off", F.coalesce(F.sum("__s").over(wk), F.lit(0))).drop("__s")
-    on = _null_safe_on(with_b, offsets, keys + [b])
-    joined = with_b.join(offsets, on, "inner").select(with_b["*"], offsets["__off"])
-    wb = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    inside = F.coalesce(F.sum(value_col).over(wb), F.lit(0))
-    return joined.withColumn(out_col, (inside + F.col("__off")).cast("long")).drop(b, "__off")

@@ -9,16 +9,12 @@ from pyspark.sql import functions as F
 from flowtide.operators import export as E
 from flowtide.operators import meter as M
 from flowtide.plans import ingest
+from flowtide.plans.meter_jobs import metered as metered_flows
 from flowtide.session import job_folder
 from flowtide.sources import spool
 from flowtide.sources import tables as T
 
 
-def metered_flows(spark: SparkSession, folder: str) -> DataFrame:
-    packets = M.distinct_packets(T.read_table(spark, folder, T.PACKETS))
-    return M.metered_flows(M.assign_flows(packets))
-
-
 def export_flow_json(spark: SparkSession, folder: str) -> DataFrame:
     return E.flow_json_lines(metered_flows(spark, folder)).select("first_packet_id", "line")
 
