@@ -137,3 +137,31 @@ def test_near_equal_lines_keep_one(spark):
     left = {r.doc_id: r.text for r in without_repeats(docs, groups_).collect()}
     assert left == {1: texts[1], 2: "other things", 3: "", 4: None, 5: "", 6: "", 7: "...\n..."}
     assert line_groups(docs.where("false")).count() == 0
+
+
+def test_similar_lines_match_all_pairs(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(60)]
+    lines = [[rng.choice(words) for _ in range(rng.choice([3, 4, 5, 9, 10, 20, 40]))] for _ in range(120)]
+    for _ in range(240):  # copies with up to a quarter of the words changed, and often one passage in common
+        line = list(rng.choice(lines))
+        for _ in range(rng.randrange(len(line) // 4 + 2)):
+            at = rng.randrange(len(line))
+            line[at : at + rng.randrange(2)] = [rng.choice(words)] * rng.randrange(2) or line[at : at + 1]
+        lines.append(line)
+    lines += [[*words[:12], *(rng.choice(words) for _ in range(8))] for _ in range(40)]
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    linked = [
+        (i, j) for i, a in enumerate(lines) for j, b in enumerate(lines[:i])
+        if 5 * abs(len(a) - len(b)) <= max(len(a), len(b)) and 5 * edits(a, b) <= max(len(a), len(b))
+    ]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id: r.first_id for r in line_groups(docs).collect()} == groups(range(len(lines)), linked)
