@@ -165,3 +165,9 @@ def test_similar_lines_match_all_pairs(spark):
     ]
     docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
     assert {r.doc_id: r.first_id for r in line_groups(docs).collect()} == groups(range(len(lines)), linked)
+
+
+def test_lines_are_equal_but_for_spaces_and_punctuation(spark):
+    texts = ["Terms of use apply", "Terms of use apply\r", "terms  of\tuse, apply!", "Terms of sale apply"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.first_id for r in line_groups(docs).collect()} == {0: 0, 1: 0, 2: 0, 3: 3}
