@@ -18,12 +18,13 @@ def parse_strict(text: Column) -> Column:
 
     ``try_parse_json`` stops after the first value and ignores the rest, so the
     text is parsed as the first element of an array with an end mark behind it.
-    The mark is the second element only if the text is one value and nothing
-    else: a closing bracket in the text would end the array before it. Text
-    with duplicate object keys is rejected by the parser."""
+    The mark is the second and last element only if the text is one value and
+    nothing else: a closing bracket in the text would end the array before it, and
+    further values would stand between. Text with duplicate object keys is
+    rejected by the parser."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
-    one = F.try_variant_get(wrapped, "$[0]", "variant")
-    return F.when(F.try_variant_get(wrapped, "$[1]", "string") == END_MARK, one)
+    one, third = (F.try_variant_get(wrapped, path, "variant") for path in ("$[0]", "$[2]"))
+    return F.when((F.try_variant_get(wrapped, "$[1]", "string") == END_MARK) & third.isNull(), one)
 
 
 def field(v: Column, path: str) -> Column:

@@ -156,20 +156,38 @@ def ingest_flow_files(
     never stops its file. Passing the same ``run_id`` again replaces that run's
     rows, so a retried run adds no rows. A missing lookup table (None)
     keeps the default geo values."""
-    run_id = run_id or uuid.uuid4().hex
-    ingest_ts = first_ingest_time(spark, run_id, flow_table, quarantine_table) or ingest_ts or dt.datetime.now(dt.timezone.utc)
     checked = check_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        flows = enriched_flows(
-            spark, lines, asn_blocks, country_blocks, model=model, checked=checked
-        ).select(*STORED_COLUMNS, *(extra or []))
-        flows = stamp(flows, ingest_ts)
-        write_run(flows, flow_table, run_id)
-        bad = invalid_lines(checked).select(
-            "path", "line_no", "line", F.col("_error").alias("reason")
+        return store_checked(
+            spark, checked, asn_blocks, country_blocks, flow_table, quarantine_table, run_id, ingest_ts, model, extra
         )
-        write_run(stamp(bad, ingest_ts), quarantine_table, run_id)
     finally:
         checked.unpersist()
+
+
+def store_checked(
+    spark: SparkSession,
+    checked: DataFrame,
+    asn_blocks: DataFrame | None,
+    country_blocks: DataFrame | None,
+    flow_table: str,
+    quarantine_table: str,
+    run_id: str | None = None,
+    ingest_ts: dt.datetime | None = None,
+    model: Analyzer | None = None,
+    extra: list[str] | None = None,
+) -> IngestResult:
+    """The part of ``ingest_flow_files`` behind ``check_lines``; ``checked`` is read twice."""
+    run_id = run_id or uuid.uuid4().hex
+    ingest_ts = first_ingest_time(spark, run_id, flow_table, quarantine_table) or ingest_ts or dt.datetime.now(dt.timezone.utc)
+    flows = enriched_flows(
+        spark, checked, asn_blocks, country_blocks, model=model, checked=checked
+    ).select(*STORED_COLUMNS, *(extra or []))
+    flows = stamp(flows, ingest_ts)
+    write_run(flows, flow_table, run_id)
+    bad = invalid_lines(checked).select(
+        "path", "line_no", "line", F.col("_error").alias("reason")
+    )
+    write_run(stamp(bad, ingest_ts), quarantine_table, run_id)
     register_flow_view(spark, flow_table, schema=StructType([*flows.schema, StructField("ingest_date", DateType()), StructField("run_id", StringType())]))
     return IngestResult(run_id, ingest_ts, flow_table, quarantine_table)

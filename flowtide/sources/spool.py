@@ -28,10 +28,10 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     return ordered.select("path", F.row_number().over(place).cast("long").alias("line_no"), "line", "arrived")
 
 
-def read_flow_json(spark: SparkSession, glob: str) -> DataFrame:
+def read_flow_json(spark: SparkSession, glob: str, **options: str) -> DataFrame:
     """Every line of the files matching ``glob``, blank ones included. A final
-    newline does not add an empty line."""
-    return with_line_numbers(spark.read.text(glob, lineSep="\n").selectExpr(*_FROM_FILE))
+    newline does not add an empty line. ``options`` are those of the text reader."""
+    return with_line_numbers(spark.read.options(**options).text(glob, lineSep="\n").selectExpr(*_FROM_FILE))
 
 
 def read_spool_text(spark: SparkSession, spool_dir: str) -> DataFrame:

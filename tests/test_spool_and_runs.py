@@ -6,6 +6,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from flowtide.functions.jsonv import END_MARK
 from flowtide.operators.validate import validate_flow_lines
 from flowtide.plans import ingest
 from flowtide.sources.spool import read_flow_json, read_spool_text
@@ -37,7 +38,7 @@ def test_sensor_names_stay_text(spark, tmp_path):
     assert paths == {f"{tmp_path}/spool/0012/flow.1.json", f"{tmp_path}/spool/a b/flow.2.json"}
 
 
-@pytest.mark.parametrize("tail", ["]", "] junk", ",1", " x", ',"a"]'])
+@pytest.mark.parametrize("tail", ["]", "] junk", ",1", " x", ',"a"]', f',"{END_MARK}"', f',"{END_MARK}",null'])
 def test_text_after_the_object_is_invalid(spark, good, tail):
     table = spark.createDataFrame([("/spool/1/f.json", 1, good[0]), ("/spool/1/f.json", 2, good[0] + tail)], "path string, line_no long, line string")
     assert {r.line_no: r.reason is None for r in validate_flow_lines(table).collect()} == {1: True, 2: False}
