@@ -301,6 +301,66 @@ def smtp_messages(classified: DataFrame, label: int = 25) -> DataFrame:
     )
 
 
+_MESSAGES = "array<struct<size: long, content: array<string>>>"
+_SESSION = f"struct<messages: {_MESSAGES}, content: boolean, opened: boolean>"
+
+
+def _read_mail_line(session: Column, line: Column) -> Column:
+    """The session after one more client line; ``content`` while a message's text is sent,
+    ``opened`` from MAIL FROM: to DATA."""
+    messages, upper = session["messages"], F.upper(line)
+    last = F.try_element_at(messages, F.lit(-1))
+    before = F.try_element_at(last["content"], F.lit(-1))
+    joined = F.concat(F.slice(last["content"], 1, F.size(last["content"]) - 1), F.array(F.concat(before, line)))
+    # a folded header goes on in a line that begins with a space or tab
+    text = F.when(line.rlike("^[ \t]") & (before != ""), joined).otherwise(F.concat(last["content"], F.array(line)))
+    longer = F.concat(F.slice(messages, 1, F.size(messages) - 1), F.array(F.struct(last["size"].alias("size"), text.alias("content"))))
+    size = F.regexp_extract(line, "(?i) SIZE=([0-9]+)", 1).try_cast("long")
+    new = F.concat(messages, F.array(F.struct(size.alias("size"), F.array().cast("array<string>").alias("content"))))
+
+    def state(messages: Column, content: Column, opened: Column) -> Column:
+        return F.struct(messages.alias("messages"), content.alias("content"), opened.alias("opened")).cast(_SESSION)
+
+    yes, no = F.lit(True), F.lit(False)
+    return (
+        F.when(session["content"] & (line == "."), state(messages, no, no))
+        .when(session["content"], state(longer, yes, no))
+        .when(upper.startswith("MAIL FROM:"), state(new, no, yes))
+        .when(session["opened"] & (upper == "DATA"), state(messages, yes, no))
+        .otherwise(session)
+    )
+
+
+def smtp_message_details(classified: DataFrame, exclude_headers: tuple[str, ...] = (), label: int = 25) -> DataFrame:
+    """Per mail message of a flow: its declared size, attachment names and headers.
+
+    ``exclude_headers`` are left out, whatever their case. A message without DATA has
+    neither names nor headers; one whose text is cut off has those seen so far."""
+    rows = keep_where(classified, (F.col("label") == label) & F.col("_fwd").isNotNull())
+    pieces = F.split("_fwd", "\r\n")
+    start = F.struct(F.array().cast(_MESSAGES).alias("messages"), F.lit(False).alias("content"), F.lit(False).alias("opened"))
+    session = F.aggregate(F.slice(pieces, 1, F.size(pieces) - 1), start.cast(_SESSION), _read_mail_line)
+    found = rows.select("flow_id", F.posexplode(session["messages"]).alias("i", "m")).select("flow_id", "i", "m.*")
+    end = F.array_position("content", "")
+    head = F.when(end > 0, F.slice("content", 1, (end - 1).cast("int"))).otherwise(F.col("content"))
+    headers = F.transform(F.filter(head, lambda x: x.contains(":")), lambda x: F.struct(
+        F.substring_index(x, ":", 1).alias("name"),
+        F.regexp_replace(F.regexp_extract(x, "(?s)^[^:]*:(.*)", 1), r"^[ \t]+|[ \t]+\z", "").alias("value"),
+    ))
+    excluded = [name.lower() for name in exclude_headers]
+    attached = F.filter("content", lambda x: x.rlike("(?is)^Content-Disposition:.*filename="))
+
+    def name(line: Column) -> Column:
+        rest = F.regexp_extract(line, "(?is)^.*?filename=(.*)", 1)
+        quoted = '^"([^"]*)"'
+        return F.when(rest.rlike(quoted), F.regexp_extract(rest, quoted, 1)).otherwise(F.regexp_extract(rest, "^[^ ;]*", 0))
+
+    return found.select(
+        "flow_id", (F.col("i") + 1).cast("int").alias("message"), "size", F.transform(attached, name).alias("filenames"),
+        F.filter(headers, lambda h: ~F.lower(h["name"]).isin(excluded) if excluded else F.lit(True)).alias("headers"),
+    )
+
+
 def tftp_requests(flows: DataFrame) -> DataFrame:
     """TFTP read/write requests: opcode, file name and lower-cased mode."""
     pattern = r"^\x00([\x01\x02])([^\x00]+)\x00([^\x00]+)\x00"

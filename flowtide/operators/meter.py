@@ -6,19 +6,24 @@ conversation's first, comes more than ``idle`` seconds after the previous
 packet, follows a packet with RST set, or comes ``active`` seconds or more
 after the current flow's first packet.
 
-The active cut depends on each flow's own start, a sequential chain that
-window functions cannot express, so flow assignment runs per conversation in
-``mapInPandas`` over partitions sorted by conversation, on narrow columns
-(conversation, packet id, time, RST bit, sender, payload length).
-Everything else - counters, flags, inter-arrival times, packet directions and
-entropy inputs - is Spark aggregation keyed by the flow's first packet id.
+The active cut depends on each flow's own start, a chain through the whole
+conversation that window functions cannot express. Only that chain walks a
+conversation in one task, batch by batch over times and RST bits. Everything
+else works on chunks of a minute, so a conversation with a large share of all
+packets spreads over many tasks: the flows that reach into a chunk are joined to
+its packets by a window, and one aggregation per flow gives all fields from
+what each chunk contributes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +31,7 @@ from flowtide.session import ship_package
 
 IDLE_TIMEOUT_S = 300
 ACTIVE_TIMEOUT_S = 1800
+CHUNK_S = 60
 MAX_PAYLOAD = 2048
 FIN, SYN, RST = 1, 2, 4
 
@@ -33,24 +39,6 @@ FIN, SYN, RST = 1, 2, 4
 FLAG_LETTERS = [("C", 128), ("E", 64), ("U", 32), ("A", 16), ("P", 8), ("R", 4), ("S", 2), ("F", 1)]
 
 
-ASSIGN_SCHEMA = T.StructType(
-    [
-        T.StructField("packet_id", T.LongType()),
-        T.StructField("flow_pid", T.LongType()),
-        T.StructField("forward", T.BooleanType()),
-        T.StructField("cut", T.StringType()),
-        T.StructField("dir_first", T.BooleanType()),
-        T.StructField("data_ord", T.LongType()),
-        T.StructField("data_before", T.LongType()),
-    ]
-)
-
-
-def distinct_packets(packets: DataFrame) -> DataFrame:
-    """Packets with repeated ``packet_id`` rows counted once."""
-    return packets.dropDuplicates(["packet_id"])
-
-
 def data_length(packets: DataFrame) -> Column:
     """Payload bytes of a packet: ``data_len`` where the table has it (a capture
     may hold less than was sent), else the payload's own length."""
@@ -64,92 +52,64 @@ def with_conversation(packets: DataFrame) -> DataFrame:
     return packets.withColumn("_lo", F.least(a, b)).withColumn("_hi", F.greatest(a, b))
 
 
-CONV_COLUMNS = ["sid", "vlan", "proto", "lo_a", "lo_p", "hi_a", "hi_p"]
-
-
-def _assign_sorted(pdf: pd.DataFrame, idle_us: int, active_us: int) -> pd.DataFrame:
-    """Flow assignment for rows sorted by (conversation, ts, packet_id), with
-    any number of whole conversations. Vectorised across conversations; the
-    active-timeout chain jumps with ``searchsorted`` inside long segments."""
-    n = len(pdf)
-    idx = np.arange(n)
-    ts = pdf["ts_us"].to_numpy(np.int64)
-    rst = pdf["rst"].to_numpy(bool)
-    pid = pdf["packet_id"].to_numpy(np.int64)
-    conv_start = np.zeros(n, dtype=bool)
-    if n:
-        conv_start[0] = True
-    for c in CONV_COLUMNS:
-        v = pdf[c].fillna(-1) if pdf[c].dtype != object else pdf[c].fillna("\0")
-        v = v.to_numpy()
-        conv_start[1:] |= v[1:] != v[:-1]
-    gap = np.zeros(n, dtype=bool)
-    gap[1:] = (ts[1:] - ts[:-1] > idle_us) | rst[:-1]
-    seg_start = conv_start | gap
-    flow_start = seg_start.copy()
-    seg_idx = np.flatnonzero(seg_start)
-    seg_end = np.append(seg_idx[1:], n)
-    long_segments = np.flatnonzero(ts[seg_end - 1] - ts[seg_idx] >= active_us) if n else []
-    for j in long_segments:
-        lo, hi = seg_idx[j], seg_end[j]
-        t = ts[lo:hi]
-        cur = 0
-        while True:
-            nxt = int(np.searchsorted(t, t[cur] + active_us, side="left"))
-            if nxt >= len(t):
-                break
-            flow_start[lo + nxt] = True
-            cur = nxt
-    first = np.maximum.accumulate(np.where(flow_start, idx, 0))
-    starts = np.flatnonzero(flow_start)
-    cut_of_flow = np.full(len(starts), "idle", dtype=object)
-    if len(starts) > 1:
-        nxt = starts[1:]
-        cont = ~conv_start[nxt]
-        by_rst = cont & rst[nxt - 1]
-        by_active = cont & ~by_rst & (ts[nxt] - ts[starts[:-1]] >= active_us)
-        cut_of_flow[:-1][by_rst] = "rst"
-        cut_of_flow[:-1][by_active] = "active"
-    flow_no = np.cumsum(flow_start) - 1
-    src = pdf["src"].to_numpy(object)
-    sport = pdf["sport"].fillna(-1).to_numpy(np.int64)
-    forward = (src == src[first]) & (sport == sport[first])
-    plen = pdf["plen"].to_numpy(np.int64)
-    seq = pd.DataFrame({"f": first, "d": forward, "has": plen > 0, "len": plen})
-    dir_first = seq.groupby(["f", "d"], sort=False).cumcount().to_numpy() == 0
-    data_ord = np.where(seq["has"], seq.groupby(["f", "has"], sort=False).cumcount(), -1)
-    data_before = (seq.groupby(["f", "d"], sort=False)["len"].cumsum() - plen).to_numpy()
-    return pd.DataFrame(
-        {
-            "packet_id": pid,
-            "flow_pid": pid[first],
-            "forward": forward,
-            "cut": cut_of_flow[flow_no] if n else np.array([], dtype=object),
-            "dir_first": dir_first,
-            "data_ord": data_ord.astype(np.int64),
-            "data_before": data_before.astype(np.int64),
-        }
-    )
+class _Walk(NamedTuple):
+    """Where a conversation stands: its last packet, and the current flow's first one."""
+
+    ts: int = 0
+    rst: bool = False
+    start_ts: int = 0
+    start_id: int = 0
+    start_lo: bool = False
+
+
+def _flow_starts(idle_us: int, active_us: int):
+    """Walks chunks (conv, chunk, first, p) sorted by conversation and time; ``first`` marks
+    a conversation's first chunk, ``p`` its packets in order.
 
+    Yields for each chunk the flows with packets in it: first packet's time, id and side, and
+    how the flow before it ended if it starts here."""
 
-def _assign_partitions(idle_us: int, active_us: int):
-    def run(batches):
-        carry = None
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now = _Walk()
         for batch in batches:
-            df = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
-            if df.empty:
+            if not batch.num_rows:
                 continue
-            same = np.ones(len(df), dtype=bool)
-            for c in CONV_COLUMNS:
-                v = df[c].fillna(-1) if df[c].dtype != object else df[c].fillna("\0")
-                v = v.to_numpy()
-                same &= v == v[-1]
-            tail = len(df) - int(np.argmin(same[::-1])) if not same.all() else 0
-            done, carry = df.iloc[:tail], df.iloc[tail:].reset_index(drop=True)
-            if len(done):
-                yield _assign_sorted(done.reset_index(drop=True), idle_us, active_us)
-        if carry is not None and len(carry):
-            yield _assign_sorted(carry, idle_us, active_us)
+            lists = batch.column("p")
+            chunk_at = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
+            packets = lists.flatten()
+            ts, ids = (packets.field(c).to_numpy() for c in ("ts_us", "packet_id"))
+            rst, lo = (packets.field(c).to_numpy(zero_copy_only=False) for c in ("rst", "from_lo"))
+            fresh = np.zeros(len(ts), bool)
+            fresh[chunk_at[batch.column("first").to_numpy(zero_copy_only=False)]] = True
+            after_rst = np.append(now.rst, rst[:-1])
+            starts = fresh | after_rst | (ts - np.append(now.ts, ts[:-1]) > idle_us)
+            # active cuts, only within stretches that last that long
+            at = np.flatnonzero(starts)
+            begin = at if starts[0] else np.append(0, at)
+            since = ts[begin] if starts[0] else np.append(now.start_ts, ts[at])
+            end = np.append(begin[1:], len(ts))
+            for i in np.flatnonzero(ts[end - 1] - since >= active_us):
+                cut, start = begin[i], since[i]
+                while (cut := cut + int(np.searchsorted(ts[cut : end[i]], start + active_us))) < end[i]:
+                    starts[cut], start = True, ts[cut]
+            at = np.flatnonzero(starts)
+            flow_ts, flow_id, flow_lo = np.append(now.start_ts, ts[at]), np.append(now.start_id, ids[at]), np.append(now.start_lo, lo[at])
+            how = np.where(after_rst[at], "rst", np.where(ts[at] - flow_ts[:-1] >= active_us, "active", "idle"))
+            # flows that reach into a chunk from before
+            into = np.flatnonzero(~starts[chunk_at])
+            flow = np.append(np.searchsorted(at, chunk_at[into]), np.arange(len(at)) + 1)
+            chunk = np.append(into, np.searchsorted(chunk_at, at, side="right") - 1)
+            ended, how = np.append(into, flow_id[:-1]), np.append(np.full(len(into), ""), how)
+            none = np.append(np.full(len(into), True), fresh[at])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("conv").take(pa.array(chunk)), batch.column("chunk").take(pa.array(chunk)),
+                    pa.array(flow_ts[flow]), pa.array(flow_id[flow]), pa.array(flow_lo[flow]),
+                    pa.array(ended, mask=none), pa.array(how.astype(object), pa.string(), mask=none),
+                ],
+                ["conv", "chunk", "ts_us", "packet_id", "from_lo", "ended", "cut"],
+            )
+            now = _Walk(int(ts[-1]), bool(rst[-1]), int(flow_ts[-1]), int(flow_id[-1]), bool(flow_lo[-1]))
 
     return run
 
@@ -157,36 +117,50 @@ def _assign_partitions(idle_us: int, active_us: int):
 def assign_flows(
     packets: DataFrame, idle: int = IDLE_TIMEOUT_S, active: int = ACTIVE_TIMEOUT_S
 ) -> DataFrame:
-    """Distinct packets with their flow (``flow_pid``, the flow's first packet
-    id), direction, the flow's ``cut`` reason and sequence positions:
-    ``dir_first`` (first packet of its direction), ``data_ord`` (ordinal among
-    the flow's packets with payload, -1 without) and ``data_before`` (payload
-    bytes of its direction before it).
-
-    Narrow rows are hash-partitioned by conversation and sorted within each
-    partition; each task then walks its conversations in one vectorised pass."""
-    spark = packets.sparkSession
-    ship_package(spark)
-    pk = with_conversation(packets)
-    light = pk.select(
-        "sid",
-        "vlan",
-        "proto",
-        F.col("_lo.addr").alias("lo_a"),
-        F.col("_lo.port").alias("lo_p"),
-        F.col("_hi.addr").alias("hi_a"),
-        F.col("_hi.port").alias("hi_p"),
-        "packet_id",
-        F.unix_micros("ts").alias("ts_us"),
-        F.coalesce((F.col("tcp_flags").bitwiseAND(RST)) != 0, F.lit(False)).alias("rst"),
-        "src",
-        "sport",
-        data_length(packets).alias("plen"),
+    """Packets with their flow: ``flow_pid``, the id of its first packet, and ``forward``,
+    whether they come from that packet's sender. Rows that repeat a ``packet_id`` count once.
+
+    Within the packet's chunk, ``dir_first`` marks its direction's first packet,
+    ``data_ord`` numbers the flow's packets with payload (-1 without) and ``data_before``
+    counts the payload bytes of its direction before it. Further rows, with
+    ``is_packet`` false, say by which ``cut`` a flow ended."""
+    ship_package(packets.sparkSession)
+    pk = with_conversation(packets).withColumns({
+        "ts_us": F.unix_micros("ts"), "plen": data_length(packets), "is_packet": F.lit(True),
+        "from_lo": F.struct(F.col("src").alias("addr"), F.col("sport").alias("port")).eqNullSafe(F.col("_lo")),
+        "conv": F.struct("sid", "vlan", "proto", "_lo", "_hi"),
+    }).withColumn("chunk", F.floor(F.col("ts_us") / (CHUNK_S * 1_000_000))).drop("_lo", "_hi")
+    rst = F.coalesce(F.col("tcp_flags").bitwiseAND(RST) != 0, F.lit(False)).alias("rst")
+    chunks = pk.groupBy("conv", "chunk").agg(F.array_sort(F.collect_set(F.struct("ts_us", "packet_id", rst, "from_lo"))).alias("p"))
+    in_order = Window.partitionBy("conv").orderBy("chunk")
+    flows = chunks.withColumn("first", F.row_number().over(in_order) == 1).mapInArrow(
+        _flow_starts(idle * 1_000_000, active * 1_000_000),
+        f"conv {pk.schema['conv'].dataType.simpleString()}, chunk long, ts_us long, packet_id long, from_lo boolean, ended long, cut string",
     )
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ordered = light.repartition(parts, *CONV_COLUMNS).sortWithinPartitions(*CONV_COLUMNS, "ts_us", "packet_id")
-    assigned = ordered.mapInPandas(_assign_partitions(idle * 1_000_000, active * 1_000_000), ASSIGN_SCHEMA)
-    return pk.drop("_lo", "_hi").join(assigned, "packet_id")
+    both = pk.unionByName(flows.withColumn("is_packet", F.lit(False)), allowMissingColumns=True)
+    # a flow's row comes right before its first packet, or first of all if it began earlier
+    order = Window.partitionBy("conv", "chunk").orderBy("ts_us", "packet_id", "is_packet")
+    before, upto = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(Window.unboundedPreceding, 0)
+    row = F.struct("packet_id", "is_packet")
+    both = both.withColumn("repeated", F.coalesce(F.lag(row).over(order) == row, F.lit(False))).where(~F.col("repeated"))
+    lo, hi, plen = F.col("from_lo"), ~F.col("from_lo"), F.col("plen")
+    so_far = F.struct(*[
+        F.coalesce(F.sum(F.when(F.col("is_packet") & side, what)).over(before), F.lit(0)).alias(name)
+        for name, side, what in (
+            ("lo_n", lo, F.lit(1)), ("hi_n", hi, F.lit(1)), ("lo_bytes", lo, plen), ("hi_bytes", hi, plen), ("data", plen > 0, F.lit(1))
+        )
+    ])
+    start = F.when(~F.col("is_packet"), F.struct("packet_id", "from_lo", "so_far"))
+    both = both.withColumn("so_far", so_far).withColumn("flow", F.last(start, ignorenulls=True).over(upto))
+    since = lambda name: F.col(f"so_far.{name}") - F.col(f"flow.so_far.{name}")
+    return both.where(F.col("is_packet") | F.col("ended").isNotNull()).withColumns({
+        "flow_pid": F.when(F.col("is_packet"), F.col("flow.packet_id")).otherwise(F.col("ended")),
+        "forward": F.col("is_packet") & (lo == F.col("flow.from_lo")),
+        "reverse": F.col("is_packet") & (lo != F.col("flow.from_lo")),
+        "dir_first": F.when(lo, since("lo_n")).otherwise(since("hi_n")) == 0,
+        "data_ord": F.when(plen > 0, since("data")).otherwise(-1),
+        "data_before": F.when(lo, since("lo_bytes")).otherwise(since("hi_bytes")),
+    }).drop("conv", "chunk", "from_lo", "repeated", "so_far", "flow", "ended")
 
 
 @F.pandas_udf(T.LongType())
@@ -210,29 +184,24 @@ def flag_letters(flags: Column) -> Column:
     )
 
 
-def _prefix(parts: Column) -> Column:
-    """Concatenate (ts, packet_id, slice) parts in packet order."""
-    ordered = F.array_sort(parts)
-    return F.aggregate(ordered, F.lit(b"").cast("binary"), lambda acc, p: F.concat(acc, p["slice"]))
+def _prefix(parts: Column, max_payload: int) -> Column:
+    """The first bytes of (ts_us, packet_id, slice) parts joined in packet order."""
+    joined = F.aggregate(F.array_sort(parts), F.lit(b"").cast("binary"), lambda acc, p: F.concat(acc, p["slice"]))
+    return F.substring(joined, 1, max_payload)
 
 
 def metered_flows(assigned: DataFrame, max_payload: int = MAX_PAYLOAD) -> DataFrame:
     """Every metered field of every flow from one aggregation keyed by the
     flow's first packet: endpoints and times, per-direction counters, TCP
-    flags, inter-arrival means, payload directions, entropy and end reason."""
-    fwd, rev = F.col("forward"), ~F.col("forward")
-    flags = F.coalesce(F.col("tcp_flags"), F.lit(0))
-    plen = data_length(assigned)
-    ts_us = F.unix_micros("ts")
-    first = F.min_by(F.struct("src", "sport", "dst", "dport"), F.struct("ts", "packet_id"))
-    part = F.struct(
-        F.col("ts").alias("ts"),
-        F.col("packet_id").alias("packet_id"),
-        F.substring("payload", 1, (F.lit(max_payload) - F.col("data_before")).cast("int")).alias("slice"),
-    )
+    flags, inter-arrival means, payload directions, entropy and end reason.
+
+    Each chunk of a flow adds at most ``max_payload`` bytes and a packet, eight
+    directions and one first packet per side to what is gathered for it."""
+    flags, plen, ts_us = F.coalesce(F.col("tcp_flags"), F.lit(0)), F.col("plen"), F.col("ts_us")
+    place = (ts_us, F.col("packet_id"))
+    slice_ = F.substring("payload", 1, (F.lit(max_payload) - F.col("data_before")).cast("int")).alias("slice")
     in_prefix = (plen > 0) & (F.col("data_before") < max_payload)
-    ord_ = F.col("data_ord")
-    spd_bit = F.when(rev & (ord_ >= 0) & (ord_ < 8), F.expr("shiftleft(1, cast(data_ord as int))"))
+    packet = F.col("is_packet")
 
     def per_dir(cond: Column, prefix: str) -> list[Column]:
         return [
@@ -241,31 +210,35 @@ def metered_flows(assigned: DataFrame, max_payload: int = MAX_PAYLOAD) -> DataFr
             F.coalesce(F.sum(F.when(cond, plen)), F.lit(0)).cast("long").alias(f"{prefix}data"),
             F.min(F.when(cond, ts_us)).alias(f"_{prefix}first"),
             F.max(F.when(cond, ts_us)).alias(f"_{prefix}last"),
-            F.max(F.when(cond & F.col("dir_first"), flags)).alias(f"_{prefix}init"),
-            F.bit_or(F.when(cond & ~F.col("dir_first"), flags)).alias(f"_{prefix}union"),
+            F.array_sort(F.collect_list(F.when(cond & F.col("dir_first"), F.struct(*place, flags.alias("flags"))))).alias(f"_{prefix}firsts"),
+            F.coalesce(F.bit_or(F.when(cond & ~F.col("dir_first"), flags)), F.lit(0)).alias(f"_{prefix}later"),
             F.max((cond & (flags.bitwiseAND(FIN) != 0)).cast("int")).alias(f"_{prefix}fin"),
-            F.collect_list(F.when(cond & in_prefix, part)).alias(f"_{prefix}parts"),
+            F.collect_list(F.when(cond & in_prefix, F.struct(*place, slice_))).alias(f"_{prefix}parts"),
         ]
 
     agg = assigned.groupBy("flow_pid").agg(
-        F.first("sid").alias("sid"),
-        F.first("vlan").alias("vlan"),
-        F.first("proto").alias("proto"),
-        first.alias("_f"),
-        F.min("ts").alias("stime"),
-        F.max("ts").alias("ltime"),
-        F.count(F.lit(1)).alias("packets"),
-        F.first("cut").alias("cut"),
-        F.max((flags.bitwiseAND(RST) != 0).cast("int")).alias("_rst"),
-        F.count_if((ord_ >= 0) & (ord_ < 8)).alias("_ndata"),
-        F.coalesce(F.sum(spd_bit), F.lit(0)).alias("_spd"),
-        *per_dir(fwd, "s"),
-        *per_dir(rev, "d"),
-    )
+        F.min_by(F.when(packet, F.struct("sid", "vlan", "proto", "src", "sport", "dst", "dport")), F.when(packet, F.struct(*place))).alias("_f"),
+        F.min(F.when(packet, F.col("ts"))).alias("stime"),
+        F.max(F.when(packet, F.col("ts"))).alias("ltime"),
+        F.count_if(packet).alias("packets"),
+        F.coalesce(F.max("cut"), F.lit("idle")).alias("cut"),
+        F.max((packet & (flags.bitwiseAND(RST) != 0)).cast("int")).alias("_rst"),
+        F.slice(F.array_sort(F.collect_list(
+            F.when(packet & F.col("data_ord").between(0, 7), F.struct(*place, F.col("reverse").alias("reverse")))
+        )), 1, 8).alias("_data"),
+        *per_dir(F.col("forward"), "s"),
+        *per_dir(F.col("reverse"), "d"),
+    ).select("*", "_f.*")
     tcp = F.col("proto") == 6
 
-    def letters(c: str) -> Column:
-        return F.when(tcp & F.col(c).isNotNull(), flag_letters(F.col(c))).otherwise(F.lit(""))
+    def initial(p: str) -> Column:
+        first = F.get(f"_{p}firsts", F.lit(0))["flags"]
+        return F.when(tcp & first.isNotNull(), flag_letters(first)).otherwise(F.lit(""))
+
+    def union(p: str) -> Column:
+        others = F.slice(f"_{p}firsts", 2, F.greatest(F.size(f"_{p}firsts"), F.lit(1)))
+        later = F.aggregate(others, F.col(f"_{p}later"), lambda acc, x: acc.bitwiseOR(x["flags"]))
+        return F.when(tcp, flag_letters(later)).otherwise(F.lit(""))
 
     def iat(p: str) -> Column:
         n = F.col(f"{p}pkts")
@@ -273,6 +246,8 @@ def metered_flows(assigned: DataFrame, max_payload: int = MAX_PAYLOAD) -> DataFr
             n >= 2, F.floor((F.col(f"_{p}last") - F.col(f"_{p}first")) / ((n - 1) * F.lit(1000)))
         ).otherwise(F.lit(0)).cast("long")
 
+    # one bit per packet, the first packet's lowest
+    directions = F.aggregate(F.reverse("_data"), F.lit(0), lambda acc, x: acc * 2 + x["reverse"].cast("int"))
     reason = (
         F.when((F.col("_rst") == 1) | ((F.col("_sfin") == 1) & (F.col("_dfin") == 1)), F.lit("eof"))
         .when(F.col("cut") == "active", F.lit("active"))
@@ -282,25 +257,25 @@ def metered_flows(assigned: DataFrame, max_payload: int = MAX_PAYLOAD) -> DataFr
         "sid",
         "vlan",
         "proto",
-        F.col("_f.src").alias("saddr"),
-        F.col("_f.sport").alias("sport"),
-        F.col("_f.dst").alias("daddr"),
-        F.col("_f.dport").alias("dport"),
+        F.col("src").alias("saddr"),
+        "sport",
+        F.col("dst").alias("daddr"),
+        "dport",
         "stime",
         "ltime",
         "packets",
         F.col("flow_pid").alias("first_packet_id"),
         "cut",
         "spkts", "dpkts", "sbytes", "dbytes", "sdata", "ddata",
-        letters("_sinit").alias("sitcp"),
-        letters("_sunion").alias("sutcp"),
-        letters("_dinit").alias("ditcp"),
-        letters("_dunion").alias("dutcp"),
+        initial("s").alias("sitcp"),
+        union("s").alias("sutcp"),
+        initial("d").alias("ditcp"),
+        union("d").alias("dutcp"),
         iat("s").alias("siat"),
         iat("d").alias("diat"),
-        F.when(F.col("_ndata") > 0, F.lower(F.lpad(F.hex("_spd"), 2, "0"))).otherwise(F.lit("")).alias("spd"),
-        _entropy_scaled(_prefix(F.col("_sparts"))).alias("sentropy"),
-        _entropy_scaled(_prefix(F.col("_dparts"))).alias("dentropy"),
+        F.when(F.size("_data") > 0, F.lower(F.lpad(F.hex(directions), 2, "0"))).otherwise(F.lit("")).alias("spd"),
+        _entropy_scaled(_prefix(F.col("_sparts"), max_payload)).alias("sentropy"),
+        _entropy_scaled(_prefix(F.col("_dparts"), max_payload)).alias("dentropy"),
         reason.alias("reason"),
     )
 

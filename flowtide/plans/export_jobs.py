@@ -69,7 +69,7 @@ def run_packets_to_flow_table(
     """The whole job with its intermediate files: write rotated JSON spool
     files per sensor under ``spool_dir``, read them back as a spool and ingest
     them into ``flow_table``."""
-    lines = E.rotation_files(E.flow_json_lines(M.metered_flows(M.assign_flows(M.distinct_packets(packets)))))
+    lines = E.rotation_files(E.flow_json_lines(M.metered_flows(M.assign_flows(packets))))
     (
         lines.select("sid", "file", "line")
         .repartition("sid", "file")

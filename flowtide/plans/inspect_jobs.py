@@ -71,6 +71,11 @@ def extract_smtp_messages(spark: SparkSession, folder: str) -> DataFrame:
     return I.smtp_messages(classified)
 
 
+def smtp_message_details(spark: SparkSession, folder: str) -> DataFrame:
+    classified, _ = classified_flows(spark, folder)
+    return I.smtp_message_details(classified)
+
+
 def tftp_requests(spark: SparkSession, folder: str) -> DataFrame:
     return I.tftp_requests(_flows(spark, folder))
 

@@ -16,8 +16,7 @@ LOG = logging.getLogger(__name__)
 
 
 def metered(spark: SparkSession, folder: str) -> DataFrame:
-    packets = M.distinct_packets(T.read_table(spark, folder, T.PACKETS))
-    return M.metered_flows(M.assign_flows(packets))
+    return M.metered_flows(M.assign_flows(T.read_table(spark, folder, T.PACKETS)))
 
 
 def assemble_flows(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,13 +45,49 @@ def test_meter_cuts_on_made_up_packets(spark):
         p(6, 604, "a", 1, "b", 2, 16),                                        # repeated packet row
     ] + [p(10 + i, 700 + 250 * i, "a", 1, "b", 2, 16) for i in range(9)]    # cut at 1800 s from start
     df = spark.createDataFrame(rows, "packet_id long, sid string, ts timestamp, vlan long, proto long, src string, sport long, dst string, dport long, ip_len long, tcp_flags int, payload binary")
-    flows = M.metered_flows(M.assign_flows(M.distinct_packets(df))).orderBy("first_packet_id").collect()
+    flows = M.metered_flows(M.assign_flows(df)).orderBy("first_packet_id").collect()
     assert [(f.first_packet_id, f.packets, f.cut) for f in flows] == [
         (1, 3, "idle"), (4, 2, "rst"), (6, 8, "active"), (17, 2, "idle")]
     assert flows[0].sitcp == "S" and flows[0].ditcp == "AS" and flows[0].sutcp == "A" and flows[0].spd == "01"
     assert flows[1].reason == "eof" and flows[2].reason == "active"
 
 
+def test_a_long_conversation_spreads_over_tasks(spark):
+    import datetime as dt
+    import random
+
+    # made-up packets: one conversation over ten hours, with short and long silences, beside small ones
+    rng, t0, at, rows = random.Random(4), dt.datetime(2024, 4, 1), 0.0, []
+    for i in range(1500):
+        at += rng.choice([0, 0.5, 5, 20, 60, 299, 300, 301] if i % 3 == 0 else [1, 2])
+        ends = [("a", 1), ("b", 2)] if rng.random() < 0.6 else [("b", 2), ("a", 1)]
+        if i % 10 == 0:
+            ends = [(f"c{i % 7}", 5), ("b", 2)]
+        flags = rng.choice([16, 16, 16, 24, 2]) | (4 if rng.random() < 0.01 else 0)
+        payload = bytes(rng.choices(range(20), k=rng.choice([0, 10, 700])))
+        rows.append((i, "s", t0 + dt.timedelta(seconds=at), None, 6, *ends[0], *ends[1], 40 + len(payload), flags, payload))
+    rng.shuffle(rows)
+    cols = "packet_id long, sid string, ts timestamp, vlan long, proto long, src string, sport long, dst string, dport long, ip_len long, tcp_flags int, payload binary"
+    df = spark.createDataFrame(rows + rows[:50], cols)
+    names = [c.split()[0] for c in cols.split(", ")]
+    exp = RM.meter([dict(zip(names, r)) | {"ts_us": round((r[2] - t0).total_seconds() * 1e6)} for r in rows])
+    # the walk goes on from batch to batch, and small partitions stay apart
+    changed = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        assigned = M.assign_flows(df)
+        got = M.metered_flows(assigned).collect()
+        tasks = assigned.where("is_packet and src in ('a', 'b') and dst in ('a', 'b')").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r.first_packet_id: [r[k] for k in FIELDS] for r in got} == {i: [e[k] for k in FIELDS] for i, e in exp.items()}
+    assert {e["cut"] for e in exp.values()} == {"idle", "rst", "active"}
+    assert len(tasks) > 1 and max(r["count"] for r in tasks) < 0.6 * len(rows)
+
+
 def test_exported_lines_round_trip_through_ingest(spark, sf001):
     from flowtide.operators.validate import normalize_flows, validate_flow_lines
 
