@@ -78,6 +78,17 @@ def flow_json_lines(metered: DataFrame, profile: str = "standard") -> DataFrame:
     )
 
 
+def flow_records(metered: DataFrame) -> DataFrame:
+    """Metered flows as the ingest job would read them back from their JSON lines."""
+    whole = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return metered.select(
+        "sid", *[F.date_trunc("millisecond", c).alias(c) for c in ("stime", "ltime")], F.col("proto").cast("long"),
+        "saddr", whole("sport"), "daddr", whole("dport"), whole("vlan"),
+        "sutcp", "dutcp", "sitcp", "ditcp", "spd", "sdata", "ddata", "sbytes", "dbytes", "spkts", "dpkts",
+        "sentropy", "dentropy", "siat", "diat", "reason", F.lit("").alias("applabel"),
+    )
+
+
 def rotation_files(lines: DataFrame, seconds: int = FLOW_FILE_SECONDS, time_col: str = "ltime") -> DataFrame:
     """Add the interval start and the ``flow.<yyyyMMddHHmmss>.json`` file name."""
     start = floor_to(F.col(time_col), seconds)

@@ -190,10 +190,23 @@ def _prefix(parts: Column, max_payload: int) -> Column:
     return F.substring(joined, 1, max_payload)
 
 
-def metered_flows(assigned: DataFrame, max_payload: int = MAX_PAYLOAD) -> DataFrame:
-    """Every metered field of every flow from one aggregation keyed by the
-    flow's first packet: endpoints and times, per-direction counters, TCP
-    flags, inter-arrival means, payload directions, entropy and end reason.
+# What is known of a flow before its fields are worked out, batch or stream: the first packet's
+# ends, times in microseconds, and per direction (s forward, d reverse) counters, flag bits and
+# the first payload bytes. ``directions`` has a bit for each of the first eight packets with payload.
+SUMMARY = T.StructType()
+for _name in ("sid", "src", "dst", "cut"):
+    SUMMARY.add(_name, "string")
+for _name in ("vlan", "proto", "sport", "dport", "first_packet_id", "first_us", "last_us", "packets", "n_data", "directions"):
+    SUMMARY.add(_name, "long")
+SUMMARY.add("rst", "boolean")
+for _side in ("s", "d"):
+    for _name in ("pkts", "bytes", "data", "first", "last", "init", "union"):
+        SUMMARY.add(_side + _name, "long")
+    SUMMARY.add(f"{_side}fin", "boolean").add(f"{_side}head", "binary")
+
+
+def flow_summaries(assigned: DataFrame, max_payload: int = MAX_PAYLOAD) -> DataFrame:
+    """One row of ``SUMMARY`` per flow, from one aggregation keyed by its first packet.
 
     Each chunk of a flow adds at most ``max_payload`` bytes and a packet, eight
     directions and one first packet per side to what is gathered for it."""
@@ -202,91 +215,97 @@ def metered_flows(assigned: DataFrame, max_payload: int = MAX_PAYLOAD) -> DataFr
     slice_ = F.substring("payload", 1, (F.lit(max_payload) - F.col("data_before")).cast("int")).alias("slice")
     in_prefix = (plen > 0) & (F.col("data_before") < max_payload)
     packet = F.col("is_packet")
+    has = lambda bit: flags.bitwiseAND(bit) != 0
 
-    def per_dir(cond: Column, prefix: str) -> list[Column]:
+    def per_side(cond: Column, p: str) -> list[Column]:
         return [
-            F.count_if(cond).alias(f"{prefix}pkts"),
-            F.coalesce(F.sum(F.when(cond, F.col("ip_len"))), F.lit(0)).cast("long").alias(f"{prefix}bytes"),
-            F.coalesce(F.sum(F.when(cond, plen)), F.lit(0)).cast("long").alias(f"{prefix}data"),
-            F.min(F.when(cond, ts_us)).alias(f"_{prefix}first"),
-            F.max(F.when(cond, ts_us)).alias(f"_{prefix}last"),
-            F.array_sort(F.collect_list(F.when(cond & F.col("dir_first"), F.struct(*place, flags.alias("flags"))))).alias(f"_{prefix}firsts"),
-            F.coalesce(F.bit_or(F.when(cond & ~F.col("dir_first"), flags)), F.lit(0)).alias(f"_{prefix}later"),
-            F.max((cond & (flags.bitwiseAND(FIN) != 0)).cast("int")).alias(f"_{prefix}fin"),
-            F.collect_list(F.when(cond & in_prefix, F.struct(*place, slice_))).alias(f"_{prefix}parts"),
+            F.count_if(cond).alias(f"{p}pkts"),
+            F.coalesce(F.sum(F.when(cond, F.col("ip_len"))), F.lit(0)).cast("long").alias(f"{p}bytes"),
+            F.coalesce(F.sum(F.when(cond, plen)), F.lit(0)).cast("long").alias(f"{p}data"),
+            F.min(F.when(cond, ts_us)).alias(f"{p}first"),
+            F.max(F.when(cond, ts_us)).alias(f"{p}last"),
+            F.array_sort(F.collect_list(F.when(cond & F.col("dir_first"), F.struct(*place, flags.alias("flags"))))).alias(f"_{p}firsts"),
+            F.coalesce(F.bit_or(F.when(cond & ~F.col("dir_first"), flags)), F.lit(0)).alias(f"_{p}later"),
+            F.max(cond & has(FIN)).alias(f"{p}fin"),
+            F.collect_list(F.when(cond & in_prefix, F.struct(*place, slice_))).alias(f"_{p}parts"),
         ]
 
-    agg = assigned.groupBy("flow_pid").agg(
-        F.min_by(F.when(packet, F.struct("sid", "vlan", "proto", "src", "sport", "dst", "dport")), F.when(packet, F.struct(*place))).alias("_f"),
-        F.min(F.when(packet, F.col("ts"))).alias("stime"),
-        F.max(F.when(packet, F.col("ts"))).alias("ltime"),
+    ends = F.struct("sid", "vlan", "proto", "src", "sport", "dst", "dport")
+    agg = assigned.groupBy(F.col("flow_pid").alias("first_packet_id")).agg(
+        F.min_by(F.when(packet, ends), F.when(packet, F.struct(*place))).alias("_ends"),
+        F.min(F.when(packet, ts_us)).alias("first_us"),
+        F.max(F.when(packet, ts_us)).alias("last_us"),
         F.count_if(packet).alias("packets"),
         F.coalesce(F.max("cut"), F.lit("idle")).alias("cut"),
-        F.max((packet & (flags.bitwiseAND(RST) != 0)).cast("int")).alias("_rst"),
+        F.max(packet & has(RST)).alias("rst"),
         F.slice(F.array_sort(F.collect_list(
             F.when(packet & F.col("data_ord").between(0, 7), F.struct(*place, F.col("reverse").alias("reverse")))
         )), 1, 8).alias("_data"),
-        *per_dir(F.col("forward"), "s"),
-        *per_dir(F.col("reverse"), "d"),
-    ).select("*", "_f.*")
-    tcp = F.col("proto") == 6
-
-    def initial(p: str) -> Column:
-        first = F.get(f"_{p}firsts", F.lit(0))["flags"]
-        return F.when(tcp & first.isNotNull(), flag_letters(first)).otherwise(F.lit(""))
+        *per_side(F.col("forward"), "s"),
+        *per_side(F.col("reverse"), "d"),
+    ).select("*", "_ends.*")
 
-    def union(p: str) -> Column:
+    def later_flags(p: str) -> Column:
         others = F.slice(f"_{p}firsts", 2, F.greatest(F.size(f"_{p}firsts"), F.lit(1)))
-        later = F.aggregate(others, F.col(f"_{p}later"), lambda acc, x: acc.bitwiseOR(x["flags"]))
-        return F.when(tcp, flag_letters(later)).otherwise(F.lit(""))
+        return F.aggregate(others, F.col(f"_{p}later"), lambda acc, x: acc.bitwiseOR(x["flags"]))
+
+    done = {
+        "n_data": F.size("_data").cast("long"),
+        # one bit per packet, the first packet's lowest
+        "directions": F.aggregate(F.reverse("_data"), F.lit(0).cast("long"), lambda acc, x: acc * 2 + x["reverse"].cast("long")),
+    }
+    for p in ("s", "d"):
+        done |= {
+            f"{p}init": F.get(f"_{p}firsts", F.lit(0))["flags"], f"{p}union": later_flags(p),
+            f"{p}head": _prefix(F.col(f"_{p}parts"), max_payload),
+        }
+    return agg.withColumns(done).select(*[F.col(f.name).cast(f.dataType) for f in SUMMARY.fields])
+
+
+def flow_fields(summaries: DataFrame) -> DataFrame:
+    """All metered fields of flows given as ``SUMMARY`` rows."""
+    tcp = F.col("proto") == 6
+
+    def letters(flags: str) -> Column:
+        return F.when(tcp & F.col(flags).isNotNull(), flag_letters(F.col(flags))).otherwise(F.lit(""))
 
     def iat(p: str) -> Column:
         n = F.col(f"{p}pkts")
-        return F.when(
-            n >= 2, F.floor((F.col(f"_{p}last") - F.col(f"_{p}first")) / ((n - 1) * F.lit(1000)))
-        ).otherwise(F.lit(0)).cast("long")
+        gaps = F.floor((F.col(f"{p}last") - F.col(f"{p}first")) / ((n - 1) * F.lit(1000)))
+        return F.when(n >= 2, gaps).otherwise(F.lit(0)).cast("long")
 
-    # one bit per packet, the first packet's lowest
-    directions = F.aggregate(F.reverse("_data"), F.lit(0), lambda acc, x: acc * 2 + x["reverse"].cast("int"))
     reason = (
-        F.when((F.col("_rst") == 1) | ((F.col("_sfin") == 1) & (F.col("_dfin") == 1)), F.lit("eof"))
+        F.when(F.col("rst") | (F.col("sfin") & F.col("dfin")), F.lit("eof"))
         .when(F.col("cut") == "active", F.lit("active"))
         .otherwise(F.lit("idle"))
     )
-    return agg.select(
-        "sid",
-        "vlan",
-        "proto",
-        F.col("src").alias("saddr"),
-        "sport",
-        F.col("dst").alias("daddr"),
-        "dport",
-        "stime",
-        "ltime",
-        "packets",
-        F.col("flow_pid").alias("first_packet_id"),
-        "cut",
+    return summaries.select(
+        "sid", "vlan", "proto",
+        F.col("src").alias("saddr"), "sport", F.col("dst").alias("daddr"), "dport",
+        F.timestamp_micros("first_us").alias("stime"),
+        F.timestamp_micros("last_us").alias("ltime"),
+        "packets", "first_packet_id", "cut",
         "spkts", "dpkts", "sbytes", "dbytes", "sdata", "ddata",
-        initial("s").alias("sitcp"),
-        union("s").alias("sutcp"),
-        initial("d").alias("ditcp"),
-        union("d").alias("dutcp"),
+        letters("sinit").alias("sitcp"),
+        letters("sunion").alias("sutcp"),
+        letters("dinit").alias("ditcp"),
+        letters("dunion").alias("dutcp"),
         iat("s").alias("siat"),
         iat("d").alias("diat"),
-        F.when(F.size("_data") > 0, F.lower(F.lpad(F.hex(directions), 2, "0"))).otherwise(F.lit("")).alias("spd"),
-        _entropy_scaled(_prefix(F.col("_sparts"), max_payload)).alias("sentropy"),
-        _entropy_scaled(_prefix(F.col("_dparts"), max_payload)).alias("dentropy"),
+        F.when(F.col("n_data") > 0, F.lower(F.lpad(F.hex("directions"), 2, "0"))).otherwise(F.lit("")).alias("spd"),
+        _entropy_scaled(F.col("shead")).alias("sentropy"),
+        _entropy_scaled(F.col("dhead")).alias("dentropy"),
         reason.alias("reason"),
     )
 
 
+def metered_flows(assigned: DataFrame, max_payload: int = MAX_PAYLOAD) -> DataFrame:
+    """Every metered field of every flow: endpoints and times, per-direction counters, TCP
+    flags, inter-arrival means, payload directions, entropy and end reason."""
+    return flow_fields(flow_summaries(assigned, max_payload))
+
+
 FLOW_COLUMNS = [
     "sid", "vlan", "proto", "saddr", "sport", "daddr", "dport", "stime", "ltime",
     "packets", "first_packet_id", "cut",
 ]
-
-
-def assemble(assigned: DataFrame) -> DataFrame:
-    """One row per flow: endpoints from its first packet, times, packet count
-    and why it ended."""
-    return metered_flows(assigned).select(*FLOW_COLUMNS)

@@ -25,116 +25,110 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from flowtide.operators.meter import ACTIVE_TIMEOUT_S, IDLE_TIMEOUT_S, RST, with_conversation
+from flowtide.operators.meter import (
+    ACTIVE_TIMEOUT_S, FIN, FLOW_COLUMNS, IDLE_TIMEOUT_S, MAX_PAYLOAD, RST, SUMMARY, data_length, flow_fields, with_conversation,
+)
 from flowtide.session import ship_package
-
-_PENDING = ["ts", "pid", "rst", "src", "sport", "dst", "dport"]
+from flowtide.streaming.ingest import traffic_batch
+
+PACKET = T.StructType()
+for _name in ("ts_us", "packet_id", "sport", "dport", "ip_len", "tcp_flags", "plen"):
+    PACKET.add(_name, "long")
+PACKET.add("src", "string").add("dst", "string").add("payload", "binary")
+_FLOW = [f for f in SUMMARY.fields if f.name not in ("sid", "vlan", "proto", "cut")]
+# the current flow, if there is one, and the packets that wait, a list per column
 STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("open", T.BooleanType()),
-        T.StructField("f_ts", T.LongType()),
-        T.StructField("f_pid", T.LongType()),
-        T.StructField("f_src", T.StringType()),
-        T.StructField("f_sport", T.LongType()),
-        T.StructField("f_dst", T.StringType()),
-        T.StructField("f_dport", T.LongType()),
-        T.StructField("last_ts", T.LongType()),
-        T.StructField("last_rst", T.BooleanType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("p_ts", T.ArrayType(T.LongType())),
-        T.StructField("p_pid", T.ArrayType(T.LongType())),
-        T.StructField("p_rst", T.ArrayType(T.BooleanType())),
-        T.StructField("p_src", T.ArrayType(T.StringType())),
-        T.StructField("p_sport", T.ArrayType(T.LongType())),
-        T.StructField("p_dst", T.ArrayType(T.StringType())),
-        T.StructField("p_dport", T.ArrayType(T.LongType())),
-    ]
-)
-
-OUT_SCHEMA = T.StructType(
-    [
-        T.StructField("sid", T.StringType()),
-        T.StructField("vlan", T.LongType()),
-        T.StructField("proto", T.LongType()),
-        T.StructField("saddr", T.StringType()),
-        T.StructField("sport", T.LongType()),
-        T.StructField("daddr", T.StringType()),
-        T.StructField("dport", T.LongType()),
-        T.StructField("stime_us", T.LongType()),
-        T.StructField("ltime_us", T.LongType()),
-        T.StructField("packets", T.LongType()),
-        T.StructField("first_packet_id", T.LongType()),
-        T.StructField("cut", T.StringType()),
-    ]
+    [T.StructField("open", T.BooleanType()), T.StructField("after_rst", T.BooleanType()), *_FLOW]
+    + [T.StructField(f"p_{f.name}", T.ArrayType(f.dataType)) for f in PACKET.fields]
 )
 
 
-def _nullable(v):
-    return None if v is None or (isinstance(v, float) and v != v) else int(v)
+def _whole(value) -> int | None:
+    return None if value is None or value != value else int(value)
+
+
+def _new_flow(packet: dict) -> dict:
+    flow = {name: packet[name] for name in ("src", "sport", "dst", "dport")}
+    flow |= {"first_packet_id": packet["packet_id"], "first_us": packet["ts_us"], "packets": 0, "rst": False, "n_data": 0, "directions": 0}
+    for p in "sd":
+        flow |= {f"{p}pkts": 0, f"{p}bytes": 0, f"{p}data": 0, f"{p}first": None, f"{p}init": None, f"{p}union": 0, f"{p}fin": False, f"{p}head": b""}
+    return flow | {"slast": None, "dlast": None}
+
+
+def _add(flow: dict, packet: dict, max_payload: int = MAX_PAYLOAD) -> None:
+    """Count one more packet, in time order, in the flow's summary."""
+    p = "s" if (packet["src"], packet["sport"]) == (flow["src"], flow["sport"]) else "d"
+    flags, size, ts = packet["tcp_flags"] or 0, packet["plen"], packet["ts_us"]
+    if flow[f"{p}pkts"] == 0:
+        flow[f"{p}first"], flow[f"{p}init"] = ts, flags
+    else:
+        flow[f"{p}union"] |= flags
+    if size > 0:
+        if flow["n_data"] < 8:
+            flow["directions"] |= (p == "d") << flow["n_data"]
+            flow["n_data"] += 1
+        if flow[f"{p}data"] < max_payload:
+            flow[f"{p}head"] = bytes(flow[f"{p}head"]) + bytes(packet["payload"] or b"")[: max_payload - flow[f"{p}data"]]
+    flow["packets"] += 1
+    flow[f"{p}pkts"] += 1
+    flow[f"{p}bytes"] += packet["ip_len"] or 0
+    flow[f"{p}data"] += size
+    flow[f"{p}fin"] |= flags & FIN != 0
+    flow["rst"] |= flags & RST != 0
+    flow["last_us"] = flow[f"{p}last"] = ts
 
 
 def _assemble_fn(idle_s: int, active_s: int, conversation_timeout_s: int):
     idle, active, conv_to = idle_s * 1_000_000, active_s * 1_000_000, conversation_timeout_s * 1_000_000
+    names = [f.name for f in _FLOW]
 
     def run(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sid, vlan, proto = key[0], key[1], key[2]
+        flow, after_rst, waiting, out = None, False, [], []
         if state.exists:
-            st = list(state.get)
-            f = st[:10]
-            pend = [list(x or []) for x in st[10:]]
-        else:
-            f = [False, 0, 0, None, None, None, None, 0, False, 0]
-            pend = [[] for _ in _PENDING]
+            open_, after_rst, *rest = state.get
+            flow = dict(zip(names, rest)) if open_ else None
+            waiting = [dict(zip(PACKET.names, row)) for row in zip(*(c or [] for c in rest[len(names) :]))]
         for pdf in pdfs:
-            pend[0] += [int(v) for v in pdf["ts_us"]]
-            pend[1] += [int(v) for v in pdf["packet_id"]]
-            pend[2] += [bool(v) for v in pdf["rst"]]
-            pend[3] += list(pdf["src"])
-            pend[4] += [_nullable(v) for v in pdf["sport"]]
-            pend[5] += list(pdf["dst"])
-            pend[6] += [_nullable(v) for v in pdf["dport"]]
-        wm = state.getCurrentWatermarkMs() * 1000
-        order = sorted(range(len(pend[0])), key=lambda i: (pend[0][i], pend[1][i]))
-        out = []
-
-        def emit(cut):
-            out.append((sid, vlan, proto, f[3], f[4], f[5], f[6], f[1], f[7], f[9], f[2], cut))
-
-        for i in order:
-            ts = pend[0][i]
-            if ts >= wm:
+            for row in zip(*(pdf[c].tolist() for c in PACKET.names)):
+                packet = dict(zip(PACKET.names, row))
+                packet |= {c: _whole(packet[c]) for c in ("sport", "dport", "ip_len", "tcp_flags")}
+                waiting.append(packet)
+        watermark = state.getCurrentWatermarkMs() * 1000
+        waiting.sort(key=lambda p: (p["ts_us"], p["packet_id"]))
+
+        def emit(cut: str) -> None:
+            out.append({"sid": key[0], "vlan": key[1], "proto": key[2], "cut": cut, **flow})
+
+        kept = []
+        for packet in waiting:
+            if packet["ts_us"] >= watermark:
+                kept.append(packet)
                 continue
-            if f[0]:
-                rst_cut = f[8]
-                active_cut = ts - f[1] >= active
-                if ts - f[7] > idle or rst_cut or active_cut:
-                    emit("rst" if rst_cut else ("active" if active_cut else "idle"))
-                    f[0] = False
-            if not f[0]:
-                f[:] = [True, ts, pend[1][i], pend[3][i], pend[4][i], pend[5][i], pend[6][i], ts, False, 0]
-            f[7] = ts
-            f[8] = pend[2][i]
-            f[9] += 1
-        keep = [i for i in order if pend[0][i] >= wm]
-        pend = [[col[i] for i in keep] for col in pend]
-        if f[0] and not pend[0] and wm > f[7] + conv_to:
+            if flow:
+                is_active = packet["ts_us"] - flow["first_us"] >= active
+                if after_rst or is_active or packet["ts_us"] - flow["last_us"] > idle:
+                    emit("rst" if after_rst else ("active" if is_active else "idle"))
+                    flow = None
+            flow = flow or _new_flow(packet)
+            _add(flow, packet)
+            after_rst = (packet["tcp_flags"] or 0) & RST != 0
+        if flow and not kept and watermark > flow["last_us"] + conv_to:
             emit("idle")
-            f[0] = False
-        if not f[0] and not pend[0]:
+            flow = None
+        if not flow and not kept:
             state.remove()
         else:
-            state.update(tuple(f) + tuple(pend))
-            wake = [f[7] + conv_to + 1] if f[0] else []
-            if pend[0]:
-                wake.append(min(pend[0]) + 1)
-            state.setTimeoutTimestamp(max(min(wake), wm + 1) // 1000 + 1)
+            current = [flow[n] if flow else None for n in names]
+            state.update((flow is not None, after_rst, *current, *([p[c] for p in kept] for c in PACKET.names)))
+            wake = ([flow["last_us"] + conv_to + 1] if flow else []) + [p["ts_us"] + 1 for p in kept[:1]]
+            state.setTimeoutTimestamp(max(min(wake), watermark + 1) // 1000 + 1)
         if out:
-            yield pd.DataFrame(out, columns=[fld.name for fld in OUT_SCHEMA.fields])
+            yield pd.DataFrame(out, columns=SUMMARY.names)
 
     return run
 
 
-def assemble_stream(
+def metered_stream(
     packets: DataFrame,
     idle: int = IDLE_TIMEOUT_S,
     active: int = ACTIVE_TIMEOUT_S,
@@ -142,46 +136,35 @@ def assemble_stream(
     conversation_timeout: int,
 ) -> DataFrame:
     """Closed flows of a packet stream that already carries a watermark on
-    ``ts``. A conversation's last flow goes out, cut as ``idle``, once it has been
-    silent for ``conversation_timeout`` seconds; a packet after that starts afresh,
-    so where a batch would say ``active`` the stream says ``idle``. A longer timeout
+    ``ts``, with every field of ``meter.metered_flows``. A conversation's last flow goes out,
+    cut as ``idle``, once it has been silent for ``conversation_timeout`` seconds; a packet after
+    that starts afresh, so where a batch would say ``active`` the stream says ``idle``. A longer timeout
     keeps more state. Repeated ``packet_id`` rows are dropped within the watermark."""
     ship_package(packets.sparkSession)
     distinct = packets.dropDuplicatesWithinWatermark(["packet_id"])
-    conv = with_conversation(distinct).select(
-        "sid", "vlan", "proto", "_lo", "_hi", "packet_id",
-        F.unix_micros("ts").alias("ts_us"),
-        F.coalesce((F.col("tcp_flags").bitwiseAND(RST)) != 0, F.lit(False)).alias("rst"),
-        "src", "sport", "dst", "dport", "ts",
-    )
+    conv = with_conversation(distinct).withColumns({
+        "ts_us": F.unix_micros("ts"), "plen": data_length(packets), "tcp_flags": F.col("tcp_flags").cast("long"),
+        "payload": F.substring("payload", 1, MAX_PAYLOAD),
+    }).select("sid", "vlan", "proto", "_lo", "_hi", "ts", *PACKET.names)
     flows = conv.groupBy("sid", "vlan", "proto", "_lo", "_hi").applyInPandasWithState(
         _assemble_fn(idle, active, conversation_timeout),
-        OUT_SCHEMA,
+        SUMMARY,
         STATE_SCHEMA,
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
-    return flows.select(
-        "sid", "vlan", "proto", "saddr", "sport", "daddr", "dport",
-        F.timestamp_micros("stime_us").alias("stime"),
-        F.timestamp_micros("ltime_us").alias("ltime"),
-        "packets", "first_packet_id", "cut",
-    )
+    # the filter, always true, turns rows into the form that the entropy function can read
+    return flow_fields(flows.where("packets > 0"))
+
+
+def assemble_stream(packets: DataFrame, *, conversation_timeout: int, **timeouts: int) -> DataFrame:
+    """The endpoints, times, packet count and cut of ``metered_stream``."""
+    return metered_stream(packets, conversation_timeout=conversation_timeout, **timeouts).select(*FLOW_COLUMNS)
 
 
 def start_assemble_stream(flows: DataFrame, target: str, checkpoint: str, available_now: bool = False):
     """Append closed flows to a Parquet table; each micro-batch overwrites its
     own ``batch_id`` partition, so a replay adds no rows."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(target)
-        )
-
-    writer = flows.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = flows.writeStream.outputMode("append").foreachBatch(traffic_batch(target)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
