@@ -127,9 +127,10 @@ def phrases_of(items: pa.Table, window: int) -> Phrases:
     numbers = np.where(inside, np.searchsorted(vocabulary, table) + 1, 0)
     numbers, which = np.unique(numbers, axis=0, return_inverse=True)
     order = np.argsort(which.ravel(), kind="stable")
+    names = np.array([str(i) if i is not None else "" for i in items.column("item").to_pylist()], object)
+    names, name = np.unique(names, return_inverse=True)  # rows that share an id are one item
     return Phrases(
-        vocabulary, numbers, (numbers > 0).sum(axis=1), (which.ravel()[order], np.array(item, np.int64)[order]),
-        np.array([str(i) if i is not None else "" for i in items.column("item").to_pylist()], object),
+        vocabulary, numbers, (numbers > 0).sum(axis=1), (which.ravel()[order], name[np.array(item, np.int64)][order]), names,
     )
 
 
@@ -227,7 +228,7 @@ def find_phrases(
     A word is a run of letters, digits or characters beyond ASCII, A-Z counting as a-z.
     A phrase is any run of ``window`` words of an item, or all words of a shorter item. Spans go from
     ``first`` up to, not with, ``last``, counted in words. Null or wordless texts match nothing; items with
-    null ids have an empty one. Items go to the tasks in blocks of about ``block_bytes`` of text,
+    null ids have an empty one, and rows that share an id are one item. Items go to the tasks in blocks of about ``block_bytes`` of text,
     one search each. A column called ``found`` is replaced.
     """
     ship_package(docs.sparkSession)

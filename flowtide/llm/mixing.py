@@ -62,20 +62,28 @@ def pass_on(a: list, b: list, draw: float) -> None:
             x[-1] = float(round(x[-1]))
 
 
-def even_out(whole: list[list], rest: list | None) -> list[list]:
+def even_out(whole: list[list], rest: list | None, tries: int = 8) -> list[list]:
     """Round a source's last document and make up for it with the others in its group.
 
-    ``whole`` goes from large to small. A document changes sides only where that
-    brings the source's words closer to their target.
+    ``whole`` goes from large to small. The last document is tried both ways, each with none
+    or one of the ``tries`` largest others changing sides first. The rest then changes sides
+    where that brings the source's words closer to their target, and the closest result counts.
     """
-    if rest:
-        off = (round(rest[-1]) - rest[-1]) * rest[-2]
-        rest[-1] = float(round(rest[-1]))
-        for row in whole:
-            change = row[-2] * (1 - 2 * row[-1])
-            if abs(off + change) < abs(off):
-                off, row[-1] = off + change, 1 - row[-1]
-    return whole + ([rest] if rest else [])
+    if not rest:
+        return whole
+    best = None
+    for last in (0.0, 1.0):
+        for first in range(-1, min(tries, len(whole))):
+            chances, off = [row[-1] for row in whole], (last - rest[-1]) * rest[-2]
+            for i in [*([first] if first >= 0 else []), *range(len(whole))]:
+                change = whole[i][-2] * (1 - 2 * chances[i])
+                if abs(off + change) < abs(off) or (i == first and chances[i] == whole[i][-1]):
+                    off, chances[i] = off + change, 1 - chances[i]
+            if best is None or abs(off) < abs(best[0]):
+                best = off, [*chances, last]
+    for row, chance in zip([*whole, rest], best[1]):
+        row[-1] = chance
+    return [*whole, rest]
 
 
 ROUNDED = "key long, source string, leaf long, size long, chance double"

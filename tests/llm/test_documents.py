@@ -57,7 +57,7 @@ def test_jaccard_components_of_repeated_and_no_rows(docs):
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 300])
 def test_phrases_match_a_search_for_every_window(spark, docs, texts, block_bytes):
-    items = [(1, " ".join(texts[3].split()[:40])), (10, texts[7]), (2, "w1 w2"), (3, None), (4, "..."), (10, "one"), (5, texts[7])]
+    items = [(1, " ".join(texts[3].split()[:40])), (10, texts[7]), (2, "w1 w2"), (3, None), (4, "..."), (10, "one"), (5, texts[7]), (10, texts[7])]
     windows = {}
     for item, text in items:
         w = plain_words(text)
@@ -73,7 +73,7 @@ def test_phrases_match_a_search_for_every_window(spark, docs, texts, block_bytes
                 if items_there := windows.get(tuple(w[k : k + length])):
                     of |= items_there
                     hit.update(range(k, k + length))
-        assert (r.n_words, r.hit, set(r["items"])) == (len(w), len(hit), of)
+        assert (r.n_words, r.hit, sorted(r["items"])) == (len(w), len(hit), sorted(of))
         assert {i for s in r.spans for i in range(s.first, s.last)} == hit
         assert r.bad == (len(hit) > 0 and 20 * len(hit) >= len(w))
 
