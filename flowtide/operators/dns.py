@@ -130,7 +130,7 @@ def top_dns_names(dns_flows: DataFrame, k: int = 20) -> DataFrame:
         F.col("r.section") == 0
     )
     names = asks.select(
-        "flow_id", F.regexp_replace(F.lower(F.col("r.name")), r"\.$", "").alias("name")
+        "flow_id", F.regexp_replace(F.lower(F.col("r.name")), r"\.\z", "").alias("name")
     ).where(F.col("name").isNotNull())
     per = names.groupBy("name").agg(F.count_distinct("flow_id").alias("transactions"))
     ranked = ranked_top(per, [F.col("transactions").desc(), F.col("name").asc()], k)
