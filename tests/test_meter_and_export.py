@@ -91,7 +91,7 @@ def test_a_long_conversation_spreads_over_tasks(spark):
 def test_exported_lines_round_trip_through_ingest(spark, sf001):
     from flowtide.operators.validate import normalize_flows, validate_flow_lines
 
-    metered = export_jobs.metered_flows(spark, sf001)
+    metered = export_jobs.metered_flows(spark, sf001).persist()
     lines = export_jobs.spool_lines_of(E.flow_json_lines(metered), "/spool/flow")
     assert validate_flow_lines(lines).where(~F.col("valid")).count() == 0
     back = normalize_flows(lines).select(F.col("line_no").alias("first_packet_id"), "sbytes", "dpkts", "sentropy", "spd", "reason", "vlan")
