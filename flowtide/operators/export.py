@@ -97,15 +97,6 @@ def rotation_files(lines: DataFrame, seconds: int = FLOW_FILE_SECONDS, time_col:
     )
 
 
-def rotation_summary(lines: DataFrame, seconds: int = FLOW_FILE_SECONDS) -> DataFrame:
-    """One row per interval holding at least one line, with its line count."""
-    return (
-        rotation_files(lines, seconds)
-        .groupBy("interval_start", "file")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
-
-
 def write_by_file(lines: DataFrame, base: str, file_col: str = "file", text_col: str = "line") -> None:
     """Write each file's lines as one text file under ``base/<file_col>=<name>/``.
 
