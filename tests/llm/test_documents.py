@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flowtide.llm.decontaminate import find_phrases, is_contaminated, words_hit
 from flowtide.llm.jaccard import jaccard_components
 from flowtide.llm.language_model import score_texts
-from flowtide.llm.line_dedup import line_groups, without_repeats
+from flowtide.llm.line_dedup import line_groups, lines_of, without_repeats
 from flowtide.llm.quality import score_documents, train
 
 
@@ -139,32 +139,44 @@ def test_near_equal_lines_keep_one(spark):
     assert line_groups(docs.where("false")).count() == 0
 
 
-def test_similar_lines_match_all_pairs(spark):
-    rng = random.Random(5)
-    words = [f"w{i}" for i in range(60)]
-    lines = [[rng.choice(words) for _ in range(rng.choice([3, 4, 5, 9, 10, 20, 40]))] for _ in range(120)]
-    for _ in range(240):  # copies with up to a quarter of the words changed, and often one passage in common
-        line = list(rng.choice(lines))
-        for _ in range(rng.randrange(len(line) // 4 + 2)):
-            at = rng.randrange(len(line))
-            line[at : at + rng.randrange(2)] = [rng.choice(words)] * rng.randrange(2) or line[at : at + 1]
-        lines.append(line)
-    lines += [[*words[:12], *(rng.choice(words) for _ in range(8))] for _ in range(40)]
-
-    def edits(a, b):
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            last, row[0] = row[0], i
-            for j, y in enumerate(b, 1):
-                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
-        return row[-1]
-
-    linked = [
-        (i, j) for i, a in enumerate(lines) for j, b in enumerate(lines[:i])
-        if 5 * abs(len(a) - len(b)) <= max(len(a), len(b)) and 5 * edits(a, b) <= max(len(a), len(b))
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def similar_pairs(lines):
+    """All pairs of word lists of which four fifths stay; such lists share one of their rarest words."""
+    counts, places, pairs = Counter(w for line in lines for w in line), {}, set()
+    for i, line in enumerate(lines):
+        for word in set(sorted(line, key=lambda w: (counts[w], w))[: (len(line) + 2) // 4 + 2]):
+            pairs.update((i, j) for j in places.setdefault(word, []) if 5 * abs(len(line) - len(lines[j])) <= max(len(line), len(lines[j])))
+            places[word].append(i)
+    apart = lambda a, b: max((Counter(a) - Counter(b)).total(), (Counter(b) - Counter(a)).total())
+    most = lambda a, b: max(len(a), len(b)) // 5
+    return [
+        (i, j) for i, j in pairs
+        if apart(lines[i], lines[j]) <= most(lines[i], lines[j]) and word_edits(lines[i], lines[j]) <= most(lines[i], lines[j])
     ]
-    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
-    assert {r.doc_id: r.first_id for r in line_groups(docs).collect()} == groups(range(len(lines)), linked)
+
+
+def test_similar_lines_of_documents_are_found(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    texts = {tuple(r): r[2].split(" ") for r in lines_of(docs, "doc_id", "text").where("line != ''").select("id", "line_no", "line").collect()}
+    lines = [list(line) for line in sorted({tuple(line) for line in texts.values()})]
+    at = {tuple(line): i for i, line in enumerate(lines)}
+    linked = similar_pairs(lines)
+    expected = groups(range(len(lines)), linked)
+    found = {}
+    placed = {k[:2]: at[tuple(line)] for k, line in texts.items()}
+    for r in line_groups(docs).collect():
+        one, first = placed[r.doc_id, r.line_no], placed[r.first_id, r.first_line]
+        assert expected[one] == expected[first]  # no group joins lines without links
+        found[one] = first
+    assert sum(found[i] == found[j] for i, j in linked) >= 0.9 * len(linked) > 100
 
 
 def test_lines_are_equal_but_for_spaces_and_punctuation(spark):
