@@ -1,6 +1,7 @@
 """Spool files on disk, and flow tables that several runs and streams share."""
 
 import datetime as dt
+import os
 import shutil
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from flowtide.functions.jsonv import END_MARK
 from flowtide.operators.validate import validate_flow_lines
 from flowtide.plans import ingest
+from flowtide.sources import files
 from flowtide.sources.spool import read_flow_json, read_spool_text
 from flowtide.sources.tables import read_table
 from flowtide.streaming.ingest import read_flow_table, start_stream_ingest
@@ -38,6 +40,24 @@ def test_sensor_names_stay_text(spark, tmp_path):
     assert paths == {f"{tmp_path}/spool/0012/flow.1.json", f"{tmp_path}/spool/a b/flow.2.json"}
 
 
+def test_many_files_are_written_by_the_tasks(spark, tmp_path):
+    rows = [(f"s {i % 3}+é", f"f:{i}.json", n, f"{i}-{n}") for i in range(40) for n in (2, 1, 3)]
+    lines = spark.createDataFrame(rows, "sid string, file string, n int, line string").repartition(5)
+    place = F.concat(files.partition_folder("sid", "file"), F.lit("/lines.txt"))
+    files.write_text_files(lines.withColumn("place", place), f"{tmp_path}/spool", "n")
+    assert len(files.files_below(spark, f"{tmp_path}/spool")) == 40
+    found = {(r.path, r.line_no, r.line) for r in read_spool_text(spark, f"{tmp_path}/spool").collect()}
+    assert found == {(f"{tmp_path}/spool/{sid}/{file}", n, line) for sid, file, n, line in rows}
+
+
+def test_later_files_are_not_opened(spark, tmp_path):
+    for i in range(3):
+        (tmp_path / f"{i}.json").write_text(f"{i}\n")
+        os.utime(tmp_path / f"{i}.json", (1000 + i, 1000 + i))
+    lines = read_flow_json(spark, str(tmp_path), until=1_001_000)
+    assert sorted(r.line for r in lines.collect()) == ["0", "1"]
+
+
 @pytest.mark.parametrize("tail", ["]", "] junk", ",1", " x", ',"a"]', f',"{END_MARK}"', f',"{END_MARK}",null'])
 def test_text_after_the_object_is_invalid(spark, good, tail):
     table = spark.createDataFrame([("/spool/1/f.json", 1, good[0]), ("/spool/1/f.json", 2, good[0] + tail)], "path string, line_no long, line string")
