@@ -11,7 +11,7 @@ from flowtide.operators import meter as M
 from flowtide.plans import ingest
 from flowtide.plans.meter_jobs import metered as metered_flows
 from flowtide.session import job_folder
-from flowtide.sources import spool
+from flowtide.sources import files, spool
 from flowtide.sources import tables as T
 
 
@@ -70,13 +70,8 @@ def run_packets_to_flow_table(
     files per sensor under ``spool_dir``, read them back as a spool and ingest
     them into ``flow_table``."""
     lines = E.rotation_files(E.flow_json_lines(M.metered_flows(M.assign_flows(packets))))
-    (
-        lines.select("sid", "file", "line")
-        .repartition("sid", "file")
-        .write.mode("overwrite")
-        .partitionBy("sid", "file")
-        .text(spool_dir)
-    )
+    place = F.concat(files.partition_folder("sid", "file"), F.lit("/lines.txt"))
+    files.write_text_files(lines.select(place.alias("place"), "line"), spool_dir)
     spooled = spool.read_spool_text(spark, spool_dir)
     return ingest.ingest_flow_files(
         spark, spooled, asn_blocks, country_blocks, flow_table, quarantine_table, run_id=run_id
