@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,27 +33,24 @@ def write_outputs(outputs: dict[str, tuple[DataFrame, int]], target: str) -> Non
     """
     placed = [
         df.select(
-            F.lit(name).alias("output"), "line",
-            F.concat(F.lit(f"{name}."), format_utc(floor_to(F.col("at"), seconds), "yyyyMMddHHmmss"), F.lit(".json")).alias("file"),
+            F.concat(F.lit(f"{name}/"), F.coalesce(F.concat(
+                F.lit(f"{name}."), format_utc(floor_to(F.col("at"), seconds), "yyyyMMddHHmmss"), F.lit(".json")
+            ), F.lit(files.NO_VALUE))).alias("place"),
+            "line",
         )
         for name, (df, seconds) in outputs.items()
     ]
     lines = reduce(DataFrame.unionByName, placed)
     spark = lines.sparkSession
     with files.staging_folder(spark, target) as staged:
-        ordered = lines.repartition("output", "file").sortWithinPartitions("output", "file", "line")
-        ordered.write.partitionBy("output", "file").text(staged)
+        files.write_text_files(lines, staged, "line")
 
         def publish(name: str, file: str) -> None:
             final = f"{target.rstrip('/')}/{name}/{file}"
             if not files.exists(spark, final):
-                (part,) = [f for f in files.names_in(spark, f"{staged}/output={name}/file={file}") if f.startswith("part-")]
-                files.move(spark, f"{staged}/output={name}/file={file}/{part}", final)
+                files.move(spark, f"{staged}/{name}/{file}", final)
 
-        names = [
-            (name, unquote(folder.removeprefix("file=")))
-            for name in outputs for folder in files.names_in(spark, f"{staged}/output={name}") if folder.startswith("file=")
-        ]
+        names = [(name, file) for name in outputs for file in files.names_in(spark, f"{staged}/{name}")]
         with ThreadPoolExecutor(16) as pool:
             list(pool.map(lambda n: publish(*n), names))
 
