@@ -11,8 +11,9 @@ from flowtide.functions.jsonv import END_MARK
 from flowtide.operators.validate import validate_flow_lines
 from flowtide.plans import ingest
 from flowtide.sources import files
-from flowtide.sources.spool import read_flow_json, read_spool_text
+from flowtide.sources.spool import LISTING_TASKS, read_flow_json, read_spool_text
 from flowtide.sources.tables import read_table
+from flowtide.streaming import ingest as stream_ingest
 from flowtide.streaming.ingest import read_flow_table, start_stream_ingest
 
 
@@ -108,3 +109,20 @@ def test_runs_and_streams_share_a_table(spark, good, tmp_path):
         shutil.move(tmp_path / "c1" / "commits" / name, tmp_path / name)
     stream(first, "c1")
     assert stored() == after_two
+
+
+def test_micro_batches_share_one_plan(spark, good, tmp_path, monkeypatch):
+    (tmp_path / "spool" / "sensor1").mkdir(parents=True)
+    for i in range(4):
+        (tmp_path / "spool" / "sensor1" / f"flow.{i}.json").write_text(f"{good[i]}\n\nnot json {i}\n{good[i]}\n")
+    planned, real = [], stream_ingest.check_lines
+    monkeypatch.setattr(stream_ingest, "check_lines", lambda lines: planned.append(1) or real(lines))
+    flow, bad = str(tmp_path / "flow"), str(tmp_path / "bad")
+    start_stream_ingest(
+        spark, str(tmp_path / "spool"), None, None, flow, bad, str(tmp_path / "c"), max_files_per_trigger=1, available_now=True
+    ).awaitTermination()
+    rows = spark.read.parquet(bad)
+    assert rows.select("run_id").distinct().count() == 4 and planned == [1]
+    assert int(spark.conf.get(LISTING_TASKS)) <= spark.sparkContext.defaultParallelism
+    found = sorted((r.path[-6:], r.line_no, r.line, r.reason) for r in rows.collect())
+    assert found == [x for i in range(4) for x in ((f"{i}.json", 2, "", "not_json"), (f"{i}.json", 3, f"not json {i}", "not_json"))]
