@@ -39,7 +39,7 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-def _dedup_fn(key_names: list[str], gap_s: int, max_hits: int | None):
+def _dedup_fn(gap_s: int, max_hits: int | None):
     gap_us = gap_s * 1_000_000
 
     def run(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -49,9 +49,10 @@ def _dedup_fn(key_names: list[str], gap_s: int, max_hits: int | None):
         else:
             has_open, chunk, first_us, last_us, hits, p_ts, p_a, p_b = False, -1, 0, 0, 0, [], [], []
         for pdf in pdfs:
-            p_ts.extend(int(v) for v in pdf["ts_us"])
-            p_a.extend(int(v) for v in pdf["o1"])
-            p_b.extend(int(v) for v in pdf["o2"])
+            for ts, a, b in pdf["hit"]:
+                p_ts.append(int(ts))
+                p_a.append(int(a))
+                p_b.append(int(b))
         wm_us = state.getCurrentWatermarkMs() * 1000
         order = sorted(range(len(p_ts)), key=lambda i: (p_ts[i], p_a[i], p_b[i]))
         ready = [i for i in order if p_ts[i] < wm_us]
@@ -78,14 +79,20 @@ def _dedup_fn(key_names: list[str], gap_s: int, max_hits: int | None):
             wake = None
         else:
             state.update((has_open, chunk, first_us, last_us, hits, p_ts, p_a, p_b))
-            candidates = ([last_us + gap_us + 1] if has_open else []) + ([min(p_ts) + 1] if p_ts else [])
-            wake = max(min(candidates), wm_us + 1)
+            # the first hit that may close a row, else the end of the gap after the last one
+            last, room = last_us if has_open else p_ts[0], max_hits and max_hits - (hits if has_open else 0)
+            wake = None
+            for i, ts in enumerate(p_ts, 1):
+                if ts - last > gap_us or i == room:
+                    wake = ts + 1
+                    break
+                last = max(last, ts)
+            wake = max(wake or last + gap_us + 1, wm_us + 1)
         if wake is not None:
             state.setTimeoutTimestamp(int(np.ceil(wake / 1000)) + 1)
         if closed:
-            out = pd.DataFrame(closed, columns=["chunk", "first_us", "last_us", "count"])
-            key_cols = pd.DataFrame({name: [value] * len(out) for name, value in zip(key_names, key)})
-            yield pd.concat([key_cols, out], axis=1)
+            names = ("chunk", "first_us", "last_us", "count")
+            yield pd.DataFrame({"row": [{**key[0], **dict(zip(names, row))} for row in closed]})
 
     return run
 
@@ -118,21 +125,17 @@ def dedup_stream(
         ]
     )
     source = hits if lateness is None else hits.withWatermark(ts_col, lateness)
-    prepared = source.select(
-        *keys,
-        ts_col,
-        F.unix_micros(ts_col).alias("ts_us"),
-        F.col(tie_breakers[0]).cast("long").alias("o1"),
-        F.col(tie_breakers[1]).cast("long").alias("o2"),
-    )
-    rows = prepared.groupBy(*keys).applyInPandasWithState(
-        _dedup_fn(keys, gap_s, max_hits),
-        out_schema,
+    # every column is converted anew for each key, which takes longer than counting its hits: so there are few
+    hit = F.array(F.unix_micros(ts_col), *[F.col(c).cast("long") for c in tie_breakers]).alias("hit")
+    prepared = source.select(F.struct(*keys).alias("key"), ts_col, hit)
+    rows = prepared.groupBy("key").applyInPandasWithState(
+        _dedup_fn(gap_s, max_hits),
+        T.StructType().add("row", out_schema),
         STATE_SCHEMA,
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
-    return rows.select(
+    return rows.select("row.*").select(
         *keys,
         "chunk",
         F.timestamp_micros("first_us").alias("first_seen"),
