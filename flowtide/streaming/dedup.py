@@ -92,7 +92,9 @@ def _dedup_fn(gap_s: int, max_hits: int | None):
             state.setTimeoutTimestamp(int(np.ceil(wake / 1000)) + 1)
         if closed:
             names = ("chunk", "first_us", "last_us", "count")
-            yield pd.DataFrame({"row": [{**key[0], **dict(zip(names, row))} for row in closed]})
+            # a null among numbers arrives as NaN
+            parts = {name: None if isinstance(part, float) and part != part else part for name, part in key[0].items()}
+            yield pd.DataFrame({"row": [{**parts, **dict(zip(names, row))} for row in closed]})
 
     return run
 

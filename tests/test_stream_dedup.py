@@ -30,3 +30,10 @@ def test_a_key_wakes_when_a_row_can_close():
     assert wakes(10, 30, 91, 100) == 91  # at the first hit after a gap
     assert wakes(10, 20, 30, 40, max_hits=3) == 30  # at the hit that fills the row
     assert wakes(10, 20, max_hits=3) == 20 + 60
+
+
+def test_a_null_in_the_key_stays_null():
+    state = State()
+    state.getCurrentWatermarkMs = lambda: 100_000
+    out = list(_dedup_fn(60, None)(({"name": "a", "kind": float("nan")},), iter([pd.DataFrame({"hit": [[10_000_000, 1, 0]]})]), state))
+    assert out[0]["row"].tolist() == [{"name": "a", "kind": None, "chunk": 0, "first_us": 10_000_000, "last_us": 10_000_000, "count": 1}]
